@@ -208,6 +208,99 @@ SELECT year, band, count(*) AS deaths FROM b GROUP BY 1, 2
 """
 
 
+_CATALOG = """
+SELECT object_name AS path,
+       lower(regexp_replace(regexp_extract(object_name, '[^/]*$'), '\\.parquet$', '')) AS entity,
+       TRY_CAST(NULLIF(regexp_extract(object_name, '(^|/)([0-9]{4})(/|$)', 2), '') AS INTEGER) AS year,
+       split_part(object_name, '/', 4) AS scope, last_modified AS modified, size
+FROM file_listing
+WHERE starts_with(object_name, 'parquet/crash/') AND ends_with(object_name, '.parquet')
+  AND len(string_split(object_name, '/')) >= 5
+"""
+
+FILE_CATALOG = _CATALOG
+
+_EXISTING = """
+SELECT DISTINCT TRY_CAST(split_part(object_name, '/', 3) AS INTEGER) AS year FROM file_listing
+WHERE starts_with(object_name, 'parquet/crash/') AND regexp_full_match(split_part(object_name, '/', 3), '[0-9]+')
+"""
+
+EXISTING_PERIODS = _EXISTING
+
+MISSING_PERIODS = f"""
+SELECT CAST(y AS INTEGER) AS year FROM range(2005, 2027) t(y)
+WHERE y NOT IN (SELECT year FROM ({_EXISTING}) WHERE year IS NOT NULL)
+"""
+
+FILES_BY_ENTITY = f"""
+SELECT entity, count(*) AS n_files, list_sort(list(path)) AS paths FROM ({_CATALOG}) GROUP BY entity
+"""
+
+_PENDING = f"""
+SELECT path, entity, year, modified FROM ({_CATALOG}) c
+WHERE NOT EXISTS (SELECT 1 FROM ingest_ledger l WHERE l.file_path = c.path)
+"""
+
+PENDING_FILES = _PENDING
+
+RANK_FILES_NEWEST_FIRST = f"""
+SELECT entity, path, year,
+       CAST(row_number() OVER (PARTITION BY entity ORDER BY year DESC, path ASC) AS INTEGER) AS rank
+FROM ({_PENDING}) WHERE year IS NOT NULL
+"""
+
+COUNT_NEW_SINCE = """
+WITH m AS (SELECT max(last_run) AS mark FROM run_marks WHERE id = 1)
+SELECT mark, (SELECT count(*) FROM ingest_ledger WHERE mark IS NULL OR ingested_at > mark) AS new_files FROM m
+"""
+
+LATEST_RUN_MARK = """
+SELECT CAST(id AS INTEGER) AS id, max(last_run) AS last_run FROM run_marks GROUP BY id
+"""
+
+STALE_LEDGER_ENTRIES = """
+SELECT file_path, ingested_at FROM ingest_ledger l
+WHERE NOT EXISTS (SELECT 1 FROM file_listing f WHERE f.object_name = l.file_path)
+"""
+
+RECORD_INGESTION = f"""
+SELECT file_path, ingested_at FROM ingest_ledger
+UNION ALL
+SELECT path, TIMESTAMPTZ '2026-01-01 00:00:00+00' FROM ({_PENDING}) WHERE year IS NOT NULL
+"""
+
+UPSERT_RUN_MARK = """
+SELECT 1 AS id, TIMESTAMPTZ '2026-01-01 00:00:00+00' AS last_run
+UNION ALL
+SELECT CAST(id AS INTEGER), max(last_run) FROM run_marks WHERE id <> 1 GROUP BY id
+"""
+
+_RULES = """
+SELECT DISTINCT origin, prefix FROM (
+  SELECT origin, regexp_replace(substr(line, instr(line, ':') + 1), '^\\s+|\\s+$', '', 'g') AS prefix
+  FROM (SELECT origin, regexp_replace(unnest(regexp_split_to_array(body, '\\r\\n|\\r|\\n')), '^\\s+|\\s+$', '', 'g') AS line
+        FROM robots_files WHERE status = 200 AND body IS NOT NULL)
+  WHERE starts_with(lower(line), 'disallow:'))
+WHERE prefix <> ''
+"""
+
+ROBOTS_RULES = _RULES
+
+ROBOTS_FILTER = f"""
+WITH r AS ({_RULES}),
+p AS (SELECT page_id, url, regexp_extract(url, '^([^:/?#]+://[^/?#]*)', 1) AS origin FROM law_pages)
+SELECT page_id, url,
+       NOT EXISTS (SELECT 1 FROM r WHERE r.origin = p.origin AND starts_with(p.url, r.origin || r.prefix)) AS allowed
+FROM p
+"""
+
+LOAD_LATEST_LAW_SNAPSHOT = """
+SELECT object_name, last_modified FROM file_listing
+WHERE ends_with(object_name, '.parquet') AND contains(object_name, 'motorcycle_helmet_laws')
+ORDER BY last_modified DESC, object_name DESC LIMIT 1
+"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name → reference SQL, for the queries whose result SQL can state exactly."""
     return {
@@ -228,4 +321,18 @@ def reference_sql() -> dict[str, str]:
         "occupant_restraint_fatality_rate": OCCUPANT_RESTRAINT_FATALITY_RATE,
         "vehicle_age_profile": VEHICLE_AGE_PROFILE,
         "death_lag_distribution": DEATH_LAG_DISTRIBUTION,
+        "file_catalog": FILE_CATALOG,
+        "existing_periods": EXISTING_PERIODS,
+        "missing_periods": MISSING_PERIODS,
+        "files_by_entity": FILES_BY_ENTITY,
+        "pending_files": PENDING_FILES,
+        "rank_files_newest_first": RANK_FILES_NEWEST_FIRST,
+        "count_new_since": COUNT_NEW_SINCE,
+        "latest_run_mark": LATEST_RUN_MARK,
+        "stale_ledger_entries": STALE_LEDGER_ENTRIES,
+        "record_ingestion": RECORD_INGESTION,
+        "upsert_run_mark": UPSERT_RUN_MARK,
+        "robots_rules": ROBOTS_RULES,
+        "robots_filter": ROBOTS_FILTER,
+        "load_latest_law_snapshot": LOAD_LATEST_LAW_SNAPSHOT,
     }
