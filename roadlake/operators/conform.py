@@ -80,11 +80,13 @@ def missing_columns(df: DataFrame, spec: TableSpec) -> list[str]:
     return [c.raw for c in spec.columns if c.raw.upper() not in have]
 
 
-def typed_projection(df: DataFrame, spec: TableSpec, source_file: str = "source_file") -> DataFrame:
+def typed_projection(df: DataFrame, spec: TableSpec, source_file: str = "source_file",
+                     keep: tuple[str, ...] = ()) -> DataFrame:
     """One ``select`` that renames and leniently casts every raw column of the spec.
 
     Missing raw columns give NULL. With a year-scoped spec, ``source_year`` is
-    the first four-digit segment of the row's staged file.
+    the first four-digit segment of the row's staged file. Columns named in
+    ``keep`` are carried along unchanged after the typed ones.
     """
     from roadlake.functions.paths import first_year_segment
 
@@ -96,12 +98,13 @@ def typed_projection(df: DataFrame, spec: TableSpec, source_file: str = "source_
         cols.append(typed_value(value, c.dtype).cast(c.dtype).alias(c.name))
     if spec.year_scoped:
         cols.append(first_year_segment(F.col(f"`{have.get(source_file.upper(), source_file)}`")).alias("source_year"))
-    return df.select(*cols)
+    cols += [F.col(f"`{k}`").alias(f"_{k}") for k in keep]
+    return df.select(*cols).withColumnsRenamed({f"_{k}": k for k in keep})
 
 
-def typed_rows(df: DataFrame, spec: TableSpec) -> DataFrame:
+def typed_rows(df: DataFrame, spec: TableSpec, keep: tuple[str, ...] = ()) -> DataFrame:
     """Rows ready to append to a typed table: key null test on raw values, then typing."""
-    return typed_projection(require_keys(df, spec), spec)
+    return typed_projection(require_keys(df, spec), spec, keep=keep)
 
 
 def lowercase_text(df: DataFrame, mapping: dict[str, str]) -> DataFrame:

@@ -301,6 +301,79 @@ ORDER BY last_modified DESC, object_name DESC LIMIT 1
 """
 
 
+def lf(c: str) -> str:
+    """Decimal text of raw column ``c`` as a 32-bit float."""
+    t = _t(c)
+    return (f"(CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+            f"THEN TRY_CAST({t} AS FLOAT) END)")
+
+
+def typed_select(entity: str, table: str) -> str:
+    """Rows of a staged table typed into an entity's columns, for an empty target."""
+    from roadlake.specs import table_spec
+
+    spec = table_spec(entity)
+    cast = {"int": li, "float": lf, "double": ld}
+    cols = []
+    for c in spec.columns:
+        if c.dtype in cast:
+            cols.append(f"{cast[c.dtype](c.raw)} AS {c.name}")
+        else:
+            cols.append(f"{c.raw} AS {c.name}")
+    cols.append(f"{YEAR} AS source_year")
+    where = " AND ".join(f"{r} IS NOT NULL" for r in spec.required_raw)
+    return f"SELECT {', '.join(cols)} FROM {table} WHERE {where}"
+
+
+TYPED_CEVENT = typed_select("cevent", "crash_event_rows")
+TYPED_DISTRACT = typed_select("distract", "distract_rows")
+TYPED_DRUGS = typed_select("drugs", "drug_test_rows")
+
+INSERT_NEW_KEYS = f"""
+WITH p AS (SELECT source_file, {YEAR} AS source_year, {li('ST_CASE')} AS st_case, {li('VEH_NO')} AS veh_no,
+                  {li('PER_NO')} AS per_no, source_file IN (SELECT file_path FROM ingest_ledger) AS recorded
+           FROM person_rows WHERE ST_CASE IS NOT NULL AND VEH_NO IS NOT NULL AND PER_NO IS NOT NULL)
+SELECT source_file, source_year, st_case, veh_no, per_no FROM p b
+WHERE NOT recorded AND NOT EXISTS (
+  SELECT 1 FROM p t WHERE t.recorded AND t.source_year IS NOT DISTINCT FROM b.source_year
+    AND t.st_case IS NOT DISTINCT FROM b.st_case AND t.veh_no IS NOT DISTINCT FROM b.veh_no
+    AND t.per_no IS NOT DISTINCT FROM b.per_no)
+"""
+
+UPSERT_CURRENT_CRASHES = f"""
+WITH r AS (SELECT {YEAR} AS source_year, {li('STATE')} AS state, {li('ST_CASE')} AS st_case, source_file
+           FROM crash_rows WHERE ST_CASE IS NOT NULL AND YEAR IS NOT NULL)
+SELECT source_year, state, st_case, max(source_file) AS source_file FROM r
+WHERE source_year IS NOT NULL AND state IS NOT NULL AND st_case IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+_TYPED_COUNTS = """
+SELECT 'accident' AS entity, count(*) AS n FROM crash_rows WHERE ST_CASE IS NOT NULL AND YEAR IS NOT NULL
+UNION ALL SELECT 'vehicle', count(*) FROM vehicle_rows WHERE ST_CASE IS NOT NULL AND VEH_NO IS NOT NULL
+UNION ALL SELECT 'person', count(*) FROM person_rows
+          WHERE ST_CASE IS NOT NULL AND VEH_NO IS NOT NULL AND PER_NO IS NOT NULL
+UNION ALL SELECT 'cevent', count(*) FROM crash_event_rows WHERE ST_CASE IS NOT NULL AND EVENTNUM IS NOT NULL
+UNION ALL SELECT 'distract', count(*) FROM distract_rows WHERE ST_CASE IS NOT NULL AND VEH_NO IS NOT NULL
+UNION ALL SELECT 'drugs', count(*) FROM drug_test_rows
+          WHERE ST_CASE IS NOT NULL AND VEH_NO IS NOT NULL AND PER_NO IS NOT NULL
+"""
+
+_NEW_FILES = """
+(SELECT count(*) FROM ingest_ledger
+ WHERE (SELECT max(last_run) FROM run_marks WHERE id = 1) IS NULL
+    OR ingested_at > (SELECT max(last_run) FROM run_marks WHERE id = 1))
+"""
+
+REFRESH_ANALYSIS_TABLES = f"""
+SELECT entity, n AS rows_appended, 'ok' AS status FROM ({_TYPED_COUNTS}) WHERE {_NEW_FILES} > 0
+"""
+
+RERUN_REFRESH_NOOP = f"""
+SELECT entity, n AS typed_rows, (SELECT max(ingested_at) FROM ingest_ledger) AS mark
+FROM ({_TYPED_COUNTS}) WHERE {_NEW_FILES} > 0
+"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name → reference SQL, for the queries whose result SQL can state exactly."""
     return {
@@ -335,4 +408,11 @@ def reference_sql() -> dict[str, str]:
         "robots_rules": ROBOTS_RULES,
         "robots_filter": ROBOTS_FILTER,
         "load_latest_law_snapshot": LOAD_LATEST_LAW_SNAPSHOT,
+        "typed_cevent": TYPED_CEVENT,
+        "typed_distract": TYPED_DISTRACT,
+        "typed_drugs": TYPED_DRUGS,
+        "insert_new_keys": INSERT_NEW_KEYS,
+        "upsert_current_crashes": UPSERT_CURRENT_CRASHES,
+        "refresh_analysis_tables": REFRESH_ANALYSIS_TABLES,
+        "rerun_refresh_noop": RERUN_REFRESH_NOOP,
     }
