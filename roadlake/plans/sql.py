@@ -374,6 +374,24 @@ FROM ({_TYPED_COUNTS}) WHERE {_NEW_FILES} > 0
 """
 
 
+_BRONZE_REPORT = f"""
+WITH f AS (SELECT source_file FROM crash_rows UNION ALL SELECT source_file FROM vehicle_rows
+           UNION ALL SELECT source_file FROM person_rows UNION ALL SELECT source_file FROM crash_event_rows
+           UNION ALL SELECT source_file FROM distract_rows UNION ALL SELECT source_file FROM drug_test_rows),
+n AS (SELECT source_file, count(*) AS n FROM f GROUP BY 1)
+SELECT p.path AS file_path, p.entity, p.year AS source_year, CAST(coalesce(n.n, 0) AS BIGINT) AS n_rows,
+       CASE WHEN p.year IS NULL THEN 'failed' ELSE 'loaded' END AS status
+FROM ({_PENDING}) p LEFT JOIN n ON n.source_file = p.path
+"""
+
+LOAD_BRONZE_INCREMENTAL = _BRONZE_REPORT
+
+RESUME_BRONZE_LOAD = f"""
+SELECT entity, source_year, count(*) AS n_files, CAST(sum(n_rows) AS BIGINT) AS n_rows
+FROM ({_BRONZE_REPORT}) WHERE status = 'loaded' GROUP BY 1, 2
+"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name → reference SQL, for the queries whose result SQL can state exactly."""
     return {
@@ -415,4 +433,6 @@ def reference_sql() -> dict[str, str]:
         "upsert_current_crashes": UPSERT_CURRENT_CRASHES,
         "refresh_analysis_tables": REFRESH_ANALYSIS_TABLES,
         "rerun_refresh_noop": RERUN_REFRESH_NOOP,
+        "load_bronze_incremental": LOAD_BRONZE_INCREMENTAL,
+        "resume_bronze_load": RESUME_BRONZE_LOAD,
     }
