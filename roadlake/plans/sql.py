@@ -392,6 +392,28 @@ FROM ({_BRONZE_REPORT}) WHERE status = 'loaded' GROUP BY 1, 2
 """
 
 
+STREAM_CRASH_COUNTS = f"""
+WITH {_STATE_YEAR}
+SELECT state, year, crashes, deaths FROM g
+"""
+
+STREAM_FILE_ARRIVALS_WINDOWED = """
+SELECT date_trunc('day', last_modified) AS window_start,
+       CASE WHEN contains(object_name, '/') THEN split_part(object_name, '/', 1) ELSE object_name END AS area,
+       count(*) AS files, CAST(sum(size) AS BIGINT) AS bytes
+FROM file_listing GROUP BY 1, 2
+"""
+
+STREAM_BRONZE_FILES = f"""
+WITH f AS (SELECT source_file FROM crash_rows UNION ALL SELECT source_file FROM vehicle_rows
+           UNION ALL SELECT source_file FROM person_rows UNION ALL SELECT source_file FROM crash_event_rows
+           UNION ALL SELECT source_file FROM distract_rows UNION ALL SELECT source_file FROM drug_test_rows),
+p AS (SELECT * FROM ({_PENDING}) WHERE year IS NOT NULL)
+SELECT p.entity, p.year AS source_year, count(DISTINCT f.source_file) AS n_files, count(*) AS n_rows
+FROM f JOIN p ON f.source_file = p.path GROUP BY 1, 2
+"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name → reference SQL, for the queries whose result SQL can state exactly."""
     return {
@@ -435,4 +457,7 @@ def reference_sql() -> dict[str, str]:
         "rerun_refresh_noop": RERUN_REFRESH_NOOP,
         "load_bronze_incremental": LOAD_BRONZE_INCREMENTAL,
         "resume_bronze_load": RESUME_BRONZE_LOAD,
+        "stream_crash_counts": STREAM_CRASH_COUNTS,
+        "stream_file_arrivals_windowed": STREAM_FILE_ARRIVALS_WINDOWED,
+        "stream_bronze_files": STREAM_BRONZE_FILES,
     }
