@@ -19,6 +19,8 @@ NA_TOKENS = (
 
 # A plain decimal number: sign, digits with an optional fraction, optional exponent.
 DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# A plain integer: sign and digits.
+INTEGER_TEXT = r"^[+-]?[0-9]+$"
 
 
 def _col(c: str | Column) -> Column:
@@ -38,13 +40,14 @@ def lenient_int(c: str | Column) -> Column:
     """Trimmed text read as a decimal number, rounded half away from zero.
 
     NULL when the text is not a decimal number or the value needs more than
-    32 bits. The direct integer cast handles the common case; the decimal
-    fallback covers fractions and exponents such as '7.0', '2.5' or '1e2'.
+    32 bits. Integer text is cast directly; other decimal text such as '7.0',
+    '2.5' or '1e2' goes through a decimal and is rounded. Casts run only on
+    text the patterns accept: a failed cast costs a JVM exception, which would
+    dominate on label columns.
     """
     t = strip_ws(c)
-    direct = t.try_cast("int")
     rounded = F.round(t.try_cast("decimal(38,18)"), 0).try_cast("int")
-    return F.coalesce(direct, rounded)
+    return F.when(t.rlike(INTEGER_TEXT), t.try_cast("int")).when(t.rlike(DECIMAL_TEXT), rounded)
 
 
 def _decimal_number(c: str | Column, to: str) -> Column:

@@ -10,13 +10,11 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from roadlake.functions.lenient import lenient_int
-from roadlake.functions.paths import first_year_segment
-from roadlake.operators.conform import missing_columns, typed_rows
-from roadlake.operators.keys import insert_new_keys, latest_per_key, merge_latest
+from roadlake.operators.conform import typed_rows
+from roadlake.operators.keys import insert_new_keys, merge_latest
 from roadlake.operators.ledger import mark_of, next_marks
 from roadlake.session import fresh_dir
 from roadlake.sources.tables import append_table, read_or_empty, read_table, table_exists
@@ -43,17 +41,17 @@ def new_typed_rows(spark: SparkSession, raw: DataFrame, spec: TableSpec, table_p
 def refresh_entity(spark: SparkSession, raw: DataFrame, spec: TableSpec, table_path: str) -> int:
     """Append the new typed rows of ``raw`` to the table; returns how many were appended.
 
-    The new rows are checkpointed to the shared checkpoint folder first, so the
-    count and the append read the same materialised rows and the anti join
-    never sees its own output.
+    The row count is observed while the append runs, so the rows are computed
+    once. The target's file list is fixed when the plan is built, so the anti
+    join never sees the files this append writes.
     """
-    new = new_typed_rows(spark, raw, spec, table_path).checkpoint(eager=True)
-    n = new.count()
+    seen = Observation(f"appended_{spec.entity}")
+    new = new_typed_rows(spark, raw, spec, table_path).observe(seen, F.count(F.lit(1)).alias("n"))
     if spec.year_scoped:
         append_table(new, table_path, ["source_year"])
     else:
         append_table(new, table_path)
-    return n
+    return int(seen.get.get("n", 0))
 
 
 def typed_entity(spark: SparkSession, base: str, entity: str, lake: str | None = None) -> DataFrame:
