@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlake.operators.conform import typed_rows
@@ -41,17 +41,20 @@ def new_typed_rows(spark: SparkSession, raw: DataFrame, spec: TableSpec, table_p
 def refresh_entity(spark: SparkSession, raw: DataFrame, spec: TableSpec, table_path: str) -> int:
     """Append the new typed rows of ``raw`` to the table; returns how many were appended.
 
-    The row count is observed while the append runs, so the rows are computed
-    once. The target's file list is fixed when the plan is built, so the anti
-    join never sees the files this append writes.
+    The rows are computed once, by the append. The appended count is the
+    table's row count after minus before, which Parquet answers from file
+    footers without reading data (the table has a single writer). The target's
+    file list is fixed when the plan is built, so the anti join never sees the
+    files this append writes.
     """
-    seen = Observation(f"appended_{spec.entity}")
-    new = new_typed_rows(spark, raw, spec, table_path).observe(seen, F.count(F.lit(1)).alias("n"))
+    before = spark.read.parquet(table_path).count() if table_exists(spark, table_path) else 0
+    new = new_typed_rows(spark, raw, spec, table_path)
     if spec.year_scoped:
         append_table(new, table_path, ["source_year"])
     else:
         append_table(new, table_path)
-    return int(seen.get.get("n", 0))
+    after = spark.read.parquet(table_path).count() if table_exists(spark, table_path) else 0
+    return after - before
 
 
 def typed_entity(spark: SparkSession, base: str, entity: str, lake: str | None = None) -> DataFrame:
