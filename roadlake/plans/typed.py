@@ -212,3 +212,27 @@ def rerun_refresh_noop(spark: SparkSession, base: str, lake: str | None = None)
               if table_exists(spark, f"{lake}/analysis/analysis_{e}")]
     typed = spark.createDataFrame(counts, "entity string, typed_rows bigint")
     return typed.crossJoin(mark)
+
+
+def type_entities(spark: SparkSession, staged: dict[str, DataFrame], lake: str, parallel: int = 4) -> DataFrame:
+    """Type each entity's staged rows into its table under ``lake``; one report row per entity.
+
+    The report gives the rows appended, the raw columns the spec reads but the
+    input lacks (typed as NULL) and 'ok', or 'failed' when the input lacks a
+    key column. Entities run as concurrent Spark jobs from a few threads.
+    """
+    from roadlake.operators.conform import missing_columns
+
+    def one(entity: str):
+        spec = table_spec(entity)
+        raw = staged[entity]
+        missing = missing_columns(raw, spec)
+        try:
+            return entity, refresh_entity(spark, raw, spec, f"{lake}/analysis/{spec.table}"), missing, "ok"
+        except ValueError:
+            return entity, 0, missing, "failed"
+
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        report = list(pool.map(one, sorted(staged)))
+    return spark.createDataFrame(report, "entity string, rows_appended bigint, missing_columns array<string>, "
+                                         "status string")
