@@ -6,6 +6,7 @@ from roadlake.functions.lenient import (
     lenient_double,
     lenient_float,
     lenient_int,
+    strip_text,
     strip_ws,
 )
 from roadlake.functions.paths import first_year_segment, path_segment, file_stem
@@ -21,5 +22,6 @@ __all__ = [
     "lenient_float",
     "lenient_int",
     "path_segment",
+    "strip_text",
     "strip_ws",
 ]

@@ -27,8 +27,21 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# ASCII white space: blank, tab, line feed, carriage return, form feed, vertical tab.
+ASCII_WS = " \t\n\r\f\u000b"
+
+
 def strip_ws(c: str | Column) -> Column:
-    """Remove surrounding white space, tabs and Unicode spaces included."""
+    """Remove surrounding ASCII white space (blanks, tabs, line ends) from codes and keys.
+
+    ``btrim`` with a character set is a plain scan, several times cheaper than
+    a regular expression on every cell of a wide table.
+    """
+    return F.btrim(_col(c), F.lit(ASCII_WS))
+
+
+def strip_text(c: str | Column) -> Column:
+    """Remove surrounding white space of free text, Unicode spaces (such as no-break space) included."""
     return F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadlake.functions.labels import STATE_NAMES
-from roadlake.functions.lenient import strip_ws
+from roadlake.functions.lenient import strip_text
 
 ROWS_TYPE = T.ArrayType(T.ArrayType(T.StringType()))
 
@@ -112,8 +112,8 @@ def split_footnotes(rows: DataFrame) -> DataFrame:
     keep = [c for c in rows.columns if c not in ("cells",)]
     return rows.select(
         *keep,
-        strip_ws(F.regexp_replace(t1, FOOTNOTE, "")).alias("required_to_wear_helmet"),
-        strip_ws(F.regexp_replace(t2, FOOTNOTE, "")).alias("motorcycle_type_vehicles_not_covered"),
+        strip_text(F.regexp_replace(t1, FOOTNOTE, "")).alias("required_to_wear_helmet"),
+        strip_text(F.regexp_replace(t2, FOOTNOTE, "")).alias("motorcycle_type_vehicles_not_covered"),
         F.array_join(notes, ", ").alias("footnotes"),
     )
 
@@ -137,10 +137,10 @@ def robots_rules(robots: DataFrame) -> DataFrame:
     """
     ok = robots.where((F.col("status") == 200) & F.col("body").isNotNull())
     lines = ok.select("origin", F.explode(F.split("body", r"\r\n|\r|\n")).alias("line"))
-    line = strip_ws("line")
+    line = strip_text("line")
     rules = (lines.select("origin", line.alias("line"))
              .where(F.lower("line").startswith("disallow:"))
-             .select("origin", strip_ws(F.expr("substring(line, instr(line, ':') + 1)")).alias("prefix")))
+             .select("origin", strip_text(F.expr("substring(line, instr(line, ':') + 1)")).alias("prefix")))
     return rules.where(F.col("prefix") != "").distinct()
 
 
