@@ -84,21 +84,28 @@ def parse_first_table(html: str | None) -> list[list[str]] | None:
 
 
 @F.pandas_udf(ROWS_TYPE)
-def _table_rows_udf(html: pd.Series) -> pd.Series:
+def _table_rows(html: pd.Series) -> pd.Series:
     return html.map(parse_first_table)
 
 
+# Declared non-deterministic so the optimizer evaluates the parse once, where
+# it is written, instead of copying its NULL test below earlier joins.
+_table_rows_udf = _table_rows.asNondeterministic()
+
+
 def html_table_rows(pages: DataFrame) -> DataFrame:
     """(page_id, row_index, cells) for each tr of a page's first table after its header row.
 
     Only pages with status 200 and a body are parsed. ``row_index`` comes from
-    the parser's row order, never from partition order.
+    the parser's row order, never from partition order. Other page columns
+    (such as ``fetched_at``) are carried along, so no join back is needed.
     """
     ok = pages.where((F.col("status") == 200) & F.col("html").isNotNull())
-    parsed = ok.select("page_id", _table_rows_udf("html").alias("rows")).where(F.col("rows").isNotNull())
-    exploded = parsed.select("page_id", F.posexplode("rows").alias("pos", "cells"))
+    keep = [c for c in ok.columns if c not in ("html", "status", "url")]
+    parsed = ok.select(*keep, _table_rows_udf("html").alias("rows")).where(F.col("rows").isNotNull())
+    exploded = parsed.select(*keep, F.posexplode("rows").alias("pos", "cells"))
     return (exploded.where(F.col("pos") >= 1)
-            .select("page_id", (F.col("pos") - 1).cast("int").alias("row_index"), "cells"))
+            .select(*keep, (F.col("pos") - 1).cast("int").alias("row_index"), "cells"))
 
 
 FOOTNOTE = r"Footnote([0-9]+)"

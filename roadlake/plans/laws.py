@@ -20,15 +20,18 @@ def allowed_pages(pages: DataFrame, robots: DataFrame) -> DataFrame:
 
 
 def law_rows(pages: DataFrame, robots: DataFrame) -> DataFrame:
-    """Scraped law rows of every allowed page: state by position, texts without footnote markers."""
+    """Scraped law rows of every allowed page: state by position, texts without footnote markers.
+
+    The rows (at most 51 per page) are checkpointed, so queries that use them
+    in several branches parse each page once.
+    """
     ok = allowed_pages(pages, robots)
-    rows = web.html_table_rows(ok)
+    rows = web.html_table_rows(ok.select("page_id", "status", "html", "fetched_at"))
     labelled = web.label_rows_by_position(rows)
     split = web.split_footnotes(labelled)
-    meta = ok.select("page_id", "fetched_at")
-    return split.join(meta, "page_id").select(
+    return split.select(
         "page_id", "fetched_at", "row_index", "state",
-        "required_to_wear_helmet", "motorcycle_type_vehicles_not_covered", "footnotes")
+        "required_to_wear_helmet", "motorcycle_type_vehicles_not_covered", "footnotes").checkpoint(eager=True)
 
 
 def latest_page_rows(rows: DataFrame) -> DataFrame:
@@ -91,12 +94,13 @@ def read_csv_snapshots(spark: SparkSession, folder: str, na_tokens=NA_TOKENS) ->
 
 def html_table_rows(spark: SparkSession, base: str) -> DataFrame:
     """Rows of cell texts of each fetched page's first table, after its header row."""
-    return web.html_table_rows(read_table(spark, base, "law_pages"))
+    return web.html_table_rows(read_table(spark, base, "law_pages")).select("page_id", "row_index", "cells")
 
 
 def split_footnotes(spark: SparkSession, base: str) -> DataFrame:
     """Footnote markers separated from the two law texts of each parsed table row."""
-    return web.split_footnotes(web.html_table_rows(read_table(spark, base, "law_pages")))
+    rows = web.html_table_rows(read_table(spark, base, "law_pages")).select("page_id", "row_index", "cells")
+    return web.split_footnotes(rows)
 
 
 def robots_rules(spark: SparkSession, base: str) -> DataFrame:
@@ -112,7 +116,7 @@ def robots_filter(spark: SparkSession, base: str) -> DataFrame:
 
 def label_rows_by_position(spark: SparkSession, base: str) -> DataFrame:
     """Parsed two-cell law rows with the state name of their position."""
-    rows = web.html_table_rows(read_table(spark, base, "law_pages"))
+    rows = web.html_table_rows(read_table(spark, base, "law_pages")).select("page_id", "row_index", "cells")
     return web.label_rows_by_position(rows).select("page_id", "row_index", "state", "cells")
 
 

@@ -32,10 +32,15 @@ STAGED_TABLES = {
 
 
 def new_typed_rows(spark: SparkSession, raw: DataFrame, spec: TableSpec, table_path: str) -> DataFrame:
-    """Typed rows of ``raw`` whose match key is not yet in the table at ``table_path``."""
+    """Typed rows of ``raw`` whose match key is not yet in the table at ``table_path``.
+
+    A table not written yet holds no key, so the first load appends every row
+    without the anti join and the shuffle of wide rows it would need.
+    """
     rows = typed_rows(raw, spec)
-    target = read_or_empty(spark, table_path, spec.ddl())
-    return insert_new_keys(rows, target, spec.match_key)
+    if not table_exists(spark, table_path):
+        return rows
+    return insert_new_keys(rows, spark.read.parquet(table_path), spec.match_key)
 
 
 def refresh_entity(spark: SparkSession, raw: DataFrame, spec: TableSpec, table_path: str) -> int:

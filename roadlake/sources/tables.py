@@ -10,9 +10,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
 
-def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """A table ``name`` stored as ``{base}/{name}.parquet``."""
-    return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, base: str, name: str, spread: bool = True) -> DataFrame:
+    """A table ``name`` stored as ``{base}/{name}.parquet``.
+
+    With ``spread``, a table that arrives in fewer scan partitions than the
+    cluster's default parallelism (one large file of one row group, say) is
+    spread round-robin, so the per-row typing after the scan runs in every
+    core rather than one. A table stored as many files keeps its scan
+    partitions and pays no extra shuffle.
+    """
+    df = spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
+    return spread_partitions(df) if spread else df
+
+
+def spread_partitions(df: DataFrame) -> DataFrame:
+    want = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < want:
+        return df.repartition(want)
+    return df
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
