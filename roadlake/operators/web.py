@@ -151,6 +151,19 @@ def robots_rules(robots: DataFrame) -> DataFrame:
     return rules.where(F.col("prefix") != "").distinct()
 
 
+# Largest rules table sent whole to every task; beyond it both sides shuffle on the origin.
+MAX_BROADCAST_RULES = 100_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
+    """``df`` marked for broadcast when a count proves it has at most ``max_rows`` rows.
+
+    The count reads a small table (a few lines per site); above the bound the
+    join falls back to a shuffle, where AQE still splits a skewed origin.
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
 def url_origin(url) -> F.Column:
     """Scheme, '://' and authority of a URL."""
     u = F.col(url) if isinstance(url, str) else url
@@ -160,12 +173,12 @@ def url_origin(url) -> F.Column:
 def robots_filter(pages: DataFrame, robots: DataFrame) -> DataFrame:
     """(page_id, url, allowed): a page is refused when its url starts with its origin plus a disallowed prefix.
 
-    The rules table has a few lines per origin and is joined on the origin,
-    so a host serving most pages does not pile up in one task: Spark
-    broadcasts the rules side when its measured size is small (AQE) and
-    otherwise shuffles both sides on the origin.
+    The rules table has a few lines per origin and is joined on the origin.
+    It is broadcast when a count proves it small, so a host serving most pages
+    does not pile up in one task; otherwise both sides shuffle on the origin
+    and AQE splits a skewed partition.
     """
-    rules = robots_rules(robots)
+    rules = bounded_broadcast(robots_rules(robots), MAX_BROADCAST_RULES)
     p = pages.select("page_id", "url", url_origin("url").alias("origin"))
     cond = (p["origin"] == rules["origin"]) & p["url"].startswith(F.concat(rules["origin"], rules["prefix"]))
     blocked = p.join(rules, cond, "left_semi").select("page_id").withColumn("blocked", F.lit(True))

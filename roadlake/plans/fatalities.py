@@ -163,6 +163,8 @@ def distraction_by_year(spark: SparkSession, base: str) -> DataFrame:
     """Per year and distraction code, the distinct vehicles whose driver was recorded with it."""
     keys = ["year", "state", "st_case", "veh_no"]
     d = _keyed_rows(read_table(spark, base, "distract_rows"), keys, drdistract=li("DRDISTRACT"))
+    # Exact repeats collapse map-side first, so a vehicle with many repeated rows never loads one task.
+    d = d.select(*keys, "source_file", "drdistract").distinct()
     newest = rows_of_newest_file(d, keys)
     per_vehicle = newest.select(*keys, "drdistract").distinct()
     return per_vehicle.groupBy("year", "drdistract").agg(F.count(F.lit(1)).alias("vehicles"))
@@ -291,3 +293,20 @@ def death_lag_distribution(spark: SparkSession, base: str) -> DataFrame:
             .when(timed & (lag < 1440), "6-24h").when(timed, "1-30d").otherwise("unknown"))
     dead = p.where(F.col("inj_sev") == 4)
     return dead.groupBy("year", band.alias("band")).agg(F.count(F.lit(1)).alias("deaths"))
+
+
+def rural_urban_fatality_rate(spark: SparkSession, base: str) -> DataFrame:
+    """Per year, rural/urban code and road function class: crashes, deaths and deaths per crash."""
+    c = current_crashes(read_table(spark, base, "crash_rows"), fatals=li("FATALS"), rur_urb=li("RUR_URB"),
+                        func_sys=li("FUNC_SYS"))
+    g = c.groupBy("year", "rur_urb", "func_sys").agg(F.count(F.lit(1)).alias("crashes"), _deaths().alias("deaths"))
+    return g.withColumn("deaths_per_crash", F.col("deaths") / F.col("crashes"))
+
+
+def monthly_fatality_seasonality(spark: SparkSession, base: str) -> DataFrame:
+    """Per year and calendar month (1–12, else NULL): crashes, deaths and the month's share of the year's deaths."""
+    c = current_crashes(read_table(spark, base, "crash_rows"), fatals=li("FATALS"), month=li("MONTH"))
+    c = c.select("year", F.when(F.col("month").between(1, 12), F.col("month")).alias("month"), "fatals")
+    g = c.groupBy("year", "month").agg(F.count(F.lit(1)).alias("crashes"), _deaths().alias("deaths"))
+    year_total = F.sum("deaths").over(Window.partitionBy("year"))
+    return g.withColumn("share_of_year", F.try_divide(F.col("deaths"), year_total).cast("double"))

@@ -414,6 +414,24 @@ FROM f JOIN p ON f.source_file = p.path GROUP BY 1, 2
 """
 
 
+RURAL_URBAN_FATALITY_RATE = f"""
+WITH c AS ({current('crash_rows', CK, {'fatals': li('FATALS'), 'rur_urb': li('RUR_URB'), 'func_sys': li('FUNC_SYS')})})
+SELECT year, rur_urb, func_sys, count(*) AS crashes, CAST(coalesce(sum(fatals), 0) AS BIGINT) AS deaths,
+       CAST(coalesce(sum(fatals), 0) AS DOUBLE) / count(*) AS deaths_per_crash
+FROM c GROUP BY 1, 2, 3
+"""
+
+MONTHLY_FATALITY_SEASONALITY = f"""
+WITH c AS ({current('crash_rows', CK, {'fatals': li('FATALS'), 'month': li('MONTH')})}),
+g AS (SELECT year, CASE WHEN month BETWEEN 1 AND 12 THEN month END AS month, count(*) AS crashes,
+             CAST(coalesce(sum(fatals), 0) AS BIGINT) AS deaths FROM c GROUP BY 1, 2),
+t AS (SELECT year, sum(deaths) AS total FROM g GROUP BY 1)
+SELECT g.year, g.month, g.crashes, g.deaths,
+       CASE WHEN t.total > 0 THEN CAST(g.deaths AS DOUBLE) / t.total END AS share_of_year
+FROM g JOIN t USING (year)
+"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name → reference SQL, for the queries whose result SQL can state exactly."""
     return {
@@ -460,4 +478,6 @@ def reference_sql() -> dict[str, str]:
         "stream_crash_counts": STREAM_CRASH_COUNTS,
         "stream_file_arrivals_windowed": STREAM_FILE_ARRIVALS_WINDOWED,
         "stream_bronze_files": STREAM_BRONZE_FILES,
+        "rural_urban_fatality_rate": RURAL_URBAN_FATALITY_RATE,
+        "monthly_fatality_seasonality": MONTHLY_FATALITY_SEASONALITY,
     }
