@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from roadlake.functions.labels import STATE_NAMES
 from roadlake.functions.lenient import strip_text
+from roadlake.operators.keys import bounded_broadcast
 
 ROWS_TYPE = T.ArrayType(T.ArrayType(T.StringType()))
 
@@ -155,15 +156,6 @@ def robots_rules(robots: DataFrame) -> DataFrame:
 MAX_BROADCAST_RULES = 100_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """``df`` marked for broadcast when a count proves it has at most ``max_rows`` rows.
-
-    The count reads a small table (a few lines per site); above the bound the
-    join falls back to a shuffle, where AQE still splits a skewed origin.
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def url_origin(url) -> F.Column:
     """Scheme, '://' and authority of a URL."""
     u = F.col(url) if isinstance(url, str) else url

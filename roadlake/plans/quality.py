@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlake.functions.lenient import NA_TOKENS, lenient_int, strip_ws
+from roadlake.operators.keys import bounded_broadcast
 from roadlake.functions.paths import first_year_segment
 from roadlake.operators.conform import typed_projection
 from roadlake.plans.current import CRASH_KEY, current_crashes, current_persons, current_vehicles
@@ -25,6 +26,8 @@ CHILDREN = ("vehicle_rows", "person_rows", "crash_event_rows", "distract_rows",
 ENTITY_OF = {"crash_rows": "accident", "vehicle_rows": "vehicle", "person_rows": "person",
              "crash_event_rows": "cevent", "distract_rows": "distract", "drug_test_rows": "drugs"}
 li = lenient_int
+# Largest key set broadcast to every task; beyond it the join shuffles.
+MAX_BROADCAST_KEYS = 2_000_000
 
 
 def _q(c: str) -> F.Column:
@@ -123,8 +126,9 @@ def revised_case_diff(spark: SparkSession, base: str) -> DataFrame:
                   *[_q(c).alias(f"v{i}") for i, c in enumerate(cols)]).dropna(subset=key)
     files = (k.groupBy(*key).agg(F.min("source_file").alias("old_file"), F.max("source_file").alias("new_file"),
                                  F.count_distinct("source_file").alias("n_files"))
-             .where(F.col("n_files") >= 2).drop("n_files"))
-    pair = (k.join(files, key).where((F.col("source_file") == F.col("old_file"))
+             .where(F.col("n_files") >= 2).drop("n_files")).checkpoint(eager=True)
+    # Revised crashes are few; when a count proves it, the wide rows stay in place and the keys are broadcast.
+    pair = (k.join(bounded_broadcast(files, MAX_BROADCAST_KEYS), key).where((F.col("source_file") == F.col("old_file"))
                                      | (F.col("source_file") == F.col("new_file")))
             .withColumn("_new", F.col("source_file") == F.col("new_file")))
     long = pair.select(*key, "_new", F.inline(F.array(*[F.struct(F.lit(i).alias("idx"),

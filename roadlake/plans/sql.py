@@ -432,6 +432,56 @@ FROM g JOIN t USING (year)
 """
 
 
+LATE_ROWS_REPORT = f"""
+WITH c AS ({current('crash_rows', CK, {'data_year': li('YEAR')})})
+SELECT year, data_year, count(*) AS crashes FROM c
+WHERE data_year IS NULL OR data_year <> year GROUP BY 1, 2
+"""
+
+_CHILD_KEYS = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, {YEAR} AS year, {li('STATE')} AS state, {li('ST_CASE')} AS st_case FROM {t}"
+    for t in ("vehicle_rows", "person_rows", "crash_event_rows", "distract_rows", "drug_test_rows"))
+
+ORPHAN_ROWS = f"""
+WITH k AS (SELECT DISTINCT {YEAR} AS year, {li('STATE')} AS state, {li('ST_CASE')} AS st_case FROM crash_rows),
+c AS (SELECT * FROM ({_CHILD_KEYS}) WHERE year IS NOT NULL AND state IS NOT NULL AND st_case IS NOT NULL),
+o AS (SELECT * FROM c WHERE NOT EXISTS (SELECT 1 FROM k WHERE k.year = c.year AND k.state = c.state
+                                         AND k.st_case = c.st_case)),
+n AS (SELECT unnest(['vehicle_rows', 'person_rows', 'crash_event_rows', 'distract_rows', 'drug_test_rows'])
+             AS table_name)
+SELECT n.table_name, count(o.table_name) AS orphan_rows,
+       count(DISTINCT CASE WHEN o.table_name IS NOT NULL THEN (o.year, o.state, o.st_case) END) AS orphan_crashes
+FROM n LEFT JOIN o ON o.table_name = n.table_name GROUP BY 1
+"""
+
+FATALS_CONSISTENCY = f"""
+WITH c AS ({current('crash_rows', CK, {'fatals': li('FATALS'), 've_total': li('VE_TOTAL')})}),
+p AS ({current('person_rows', PK, {'inj_sev': li('INJ_SEV')})}),
+v AS ({current('vehicle_rows', VK, {})}),
+pd AS (SELECT year, state, st_case, count(*) FILTER (WHERE inj_sev = 4) AS person_deaths FROM p GROUP BY 1, 2, 3),
+vd AS (SELECT year, state, st_case, count(*) FILTER (WHERE veh_no >= 1) AS vehicles FROM v GROUP BY 1, 2, 3),
+j AS (SELECT c.year, c.state, c.st_case, c.fatals, coalesce(pd.person_deaths, 0) AS person_deaths, c.ve_total,
+             coalesce(vd.vehicles, 0) AS vehicles
+      FROM c LEFT JOIN pd USING (year, state, st_case) LEFT JOIN vd USING (year, state, st_case))
+SELECT * FROM j WHERE fatals IS DISTINCT FROM person_deaths OR ve_total IS DISTINCT FROM vehicles
+"""
+
+QUARANTINE_BAD_ROWS = f"""
+WITH r AS (SELECT source_file, STATE, ST_CASE, YEAR, FATALS, {YEAR} AS sy, {li('YEAR')} AS y,
+                  CASE WHEN {li('STATE')} IS NULL THEN 'STATE' WHEN {li('ST_CASE')} IS NULL THEN 'ST_CASE'
+                       WHEN {li('YEAR')} IS NULL THEN 'YEAR' WHEN {li('FATALS')} IS NULL THEN 'FATALS' END AS r0
+           FROM crash_rows)
+SELECT source_file, STATE, ST_CASE, YEAR, FATALS,
+       coalesce(r0, CASE WHEN y IS DISTINCT FROM sy AND y IS DISTINCT FROM sy - 1 THEN 'YEAR_RANGE' END) AS reason
+FROM r WHERE r0 IS NOT NULL OR (y IS DISTINCT FROM sy AND y IS DISTINCT FROM sy - 1)
+"""
+
+DUPLICATE_ROWS_REPORT = " UNION ALL ".join(f"""
+SELECT '{t}' AS table_name, source_file, sum(n) AS rows, count(*) AS distinct_rows, sum(n) - count(*) AS repeated
+FROM (SELECT *, count(*) AS n FROM {t} GROUP BY ALL) GROUP BY source_file HAVING sum(n) > count(*)
+""" for t in ("crash_rows", "vehicle_rows", "person_rows", "crash_event_rows", "distract_rows", "drug_test_rows"))
+
+
 def reference_sql() -> dict[str, str]:
     """Query name → reference SQL, for the queries whose result SQL can state exactly."""
     return {
@@ -480,4 +530,9 @@ def reference_sql() -> dict[str, str]:
         "stream_bronze_files": STREAM_BRONZE_FILES,
         "rural_urban_fatality_rate": RURAL_URBAN_FATALITY_RATE,
         "monthly_fatality_seasonality": MONTHLY_FATALITY_SEASONALITY,
+        "late_rows_report": LATE_ROWS_REPORT,
+        "orphan_rows": ORPHAN_ROWS,
+        "fatals_consistency": FATALS_CONSISTENCY,
+        "quarantine_bad_rows": QUARANTINE_BAD_ROWS,
+        "duplicate_rows_report": DUPLICATE_ROWS_REPORT,
     }
