@@ -94,3 +94,12 @@ def test_catalog_rules(spark):
     assert sorted(r.year for r in L.existing_periods(listing).collect()) == [2019]
     missing = L.missing_periods(L.existing_periods(listing), 2018, 2020)
     assert sorted(r.year for r in missing.collect()) == [2018, 2020]
+
+
+def test_coerce_nullable_ints(spark):
+    from roadlake.operators.conform import coerce_nullable_ints
+
+    df = spark.createDataFrame([(1, "7", "x"), (None, "abc", "y")], "a int, b string, c string")
+    out = coerce_nullable_ints(df, ["b"])
+    assert [f.dataType.simpleString() for f in out.schema.fields] == ["bigint", "bigint", "string"]
+    assert [tuple(r) for r in out.collect()] == [(1, 7, "x"), (None, None, "y")]
