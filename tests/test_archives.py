@@ -28,6 +28,7 @@ def zip_bytes(members):
 
 
 def archives_df(spark):
+    # Made-up archives for the test: one good ZIP, one body that is not a ZIP, one empty ZIP, one 404.
     good = zip_bytes([("docs/", b""), ("empty.csv", b""), ("d/A.CSV", ACCIDENT), ("notes.txt", b"hello"),
                       ("x/w.csv", b"ST_CASE\n1\n"), ("y/w.csv", b"ST_CASE\n2\n3\n")])
     return spark.createDataFrame([

@@ -50,6 +50,7 @@ def test_table_rows_match_brute_force(spark, data_root, folder):
 
 
 def test_first_table_only_td_cells_and_entities(spark):
+    # Made-up page markup for the test.
     doc = ("<p>x</p><table><tr><th>S</th><th>A</th></tr>"
            "<tr><th>Alabama</th><td> Riders &amp; passengers<sup>Footnote3</sup> </td><td>\n Mopeds </td></tr>"
            "<tr><td></td></tr><tr><th>only th</th></tr></table><table><tr><td>later</td></tr></table>")
@@ -93,6 +94,7 @@ def test_robots_rules_and_filter(spark):
 
 
 def test_current_laws_pick_latest_usable_page_lower_cased(spark):
+    # Made-up law pages for the test.
     table = ("<table><tr><th>h</th></tr>" + "".join(
         f"<tr><th>s</th><td>Rule {i}Footnote{i}</td><td>None</td></tr>" for i in range(51)) + "</table>")
     old = table.replace("Rule", "Old")
