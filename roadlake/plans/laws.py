@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roadlake.functions.labels import LAW_COLUMNS, LAW_HEADERS
 from roadlake.functions.lenient import NA_TOKENS
 from roadlake.operators import web
-from roadlake.session import fresh_dir
+from roadlake.session import checkpointed, fresh_dir
 from roadlake.sources.tables import read_table
 
 
@@ -31,7 +31,7 @@ def law_rows(pages: DataFrame, robots: DataFrame) -> DataFrame:
     split = web.split_footnotes(labelled)
     return split.select(
         "page_id", "fetched_at", "row_index", "state",
-        "required_to_wear_helmet", "motorcycle_type_vehicles_not_covered", "footnotes").checkpoint(eager=True)
+        "required_to_wear_helmet", "motorcycle_type_vehicles_not_covered", "footnotes").transform(checkpointed)
 
 
 def latest_page_rows(rows: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from roadlake.functions.lenient import lenient_int
 from roadlake.plans.current import CRASH_KEY, PERSON_KEY, current_events, current_persons
 from roadlake.plans.fatalities import _coordinates
 from roadlake.sources.tables import read_table
+from roadlake.session import checkpointed
 
 li = lenient_int
 OBJECT = 5555
@@ -31,15 +32,15 @@ def connected_components(edges: DataFrame, group: list[str], max_rounds: int = 1
     """
     both = edges.select(*group, "src", "dst").unionByName(
         edges.select(*group, F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    both = both.checkpoint(eager=True)
+    both = both.transform(checkpointed)
     labels = both.groupBy(*group, F.col("src").alias("v")).agg(F.least(F.col("src"), F.min("dst")).alias("label"))
-    labels = labels.checkpoint(eager=True)
+    labels = labels.transform(checkpointed)
     for _ in range(max_rounds):
         spread = (both.join(labels.withColumnRenamed("v", "src"), group + ["src"])
                   .groupBy(*group, F.col("dst").alias("v")).agg(F.min("label").alias("nl")))
         new = (labels.join(spread, group + ["v"], "left")
                .select(*group, "v", F.least("label", F.coalesce("nl", "label")).alias("label"),
-                       F.col("label").alias("old"))).checkpoint(eager=True)
+                       F.col("label").alias("old"))).transform(checkpointed)
         changed = new.where(F.col("label") != F.col("old")).limit(1).count()
         labels = new.select(*group, "v", "label")
         if not changed:
@@ -99,7 +100,7 @@ def crash_location_clusters(spark: SparkSession, base: str, k: int = 20, seed: i
     Spark ML's k-means|| picks and refines the centres; a final Lloyd pass runs
     to the fixed point so that centres are exact means of their crashes.
     """
-    pts = _coordinates(read_table(spark, base, "crash_rows")).select(*CRASH_KEY, "lat", "lon").checkpoint(eager=True)
+    pts = _coordinates(read_table(spark, base, "crash_rows")).select(*CRASH_KEY, "lat", "lon").transform(checkpointed)
     vec = VectorAssembler(inputCols=["lat", "lon"], outputCol="features").transform(pts)
     model = KMeans(k=k, seed=seed, maxIter=100, tol=1e-9, initMode="k-means||").fit(vec)
     centers = [(float(c[0]), float(c[1])) for c in model.clusterCenters()]

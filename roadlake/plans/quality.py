@@ -17,7 +17,7 @@ from roadlake.plans.current import CRASH_KEY, current_crashes, current_persons,
 from roadlake.plans.fatalities import with_law
 from roadlake.plans.laws import current_laws, law_inputs
 from roadlake.plans.typed import refresh_entity
-from roadlake.session import fresh_dir
+from roadlake.session import checkpointed, fresh_dir
 from roadlake.sources.tables import append_table, read_table
 from roadlake.specs import table_spec
 
@@ -86,7 +86,7 @@ def quarantine_bad_rows(spark: SparkSession, base: str, lake: str | None = None)
     the typed accident table. Returns the quarantine table.
     """
     lake = lake or fresh_dir(spark, "quarantine")
-    checked = quarantine_checks(read_table(spark, base, "crash_rows")).checkpoint(eager=True)
+    checked = quarantine_checks(read_table(spark, base, "crash_rows")).transform(checkpointed)
     bad = checked.where(F.col("reason").isNotNull()).select("source_file", "STATE", "ST_CASE", "YEAR", "FATALS",
                                                             "reason")
     append_table(bad, f"{lake}/quarantine/crash_rows")
@@ -126,7 +126,7 @@ def revised_case_diff(spark: SparkSession, base: str) -> DataFrame:
                   *[_q(c).alias(f"v{i}") for i, c in enumerate(cols)]).dropna(subset=key)
     files = (k.groupBy(*key).agg(F.min("source_file").alias("old_file"), F.max("source_file").alias("new_file"),
                                  F.count_distinct("source_file").alias("n_files"))
-             .where(F.col("n_files") >= 2).drop("n_files")).checkpoint(eager=True)
+             .where(F.col("n_files") >= 2).drop("n_files")).transform(checkpointed)
     # Revised crashes are few; when a count proves it, the wide rows stay in place and the keys are broadcast.
     pair = (k.join(bounded_broadcast(files, MAX_BROADCAST_KEYS), key).where((F.col("source_file") == F.col("old_file"))
                                      | (F.col("source_file") == F.col("new_file")))

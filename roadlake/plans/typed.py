@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from roadlake.operators.conform import typed_rows
 from roadlake.operators.keys import insert_new_keys, merge_latest
 from roadlake.operators.ledger import mark_of, next_marks
-from roadlake.session import fresh_dir
+from roadlake.session import checkpointed, fresh_dir
 from roadlake.sources.tables import append_table, read_or_empty, read_table, table_exists
 from roadlake.specs import TableSpec, table_spec
 
@@ -115,7 +115,7 @@ def insert_new_person_keys(spark: SparkSession, base: str, lake: str | None = No
     recorded = read_table(spark, base, "ingest_ledger").select(F.col("file_path").alias("source_file"))
     append_table(typed_rows(raw.join(recorded, "source_file", "left_semi"), spec), path, ["source_year"])
     batch = typed_rows(raw.join(recorded, "source_file", "left_anti"), spec, keep=("source_file",))
-    new = insert_new_keys(batch, spark.read.parquet(path), spec.match_key).checkpoint(eager=True)
+    new = insert_new_keys(batch, spark.read.parquet(path), spec.match_key).transform(checkpointed)
     append_table(new.drop("source_file"), path, ["source_year"])
     return new.select("source_file", "source_year", "st_case", "veh_no", "per_no")
 

@@ -12,7 +12,7 @@ from roadlake.plans.archives import ingest_archives
 from roadlake.plans.bronze import load_bronze, staged_tables
 from roadlake.plans.laws import law_inputs, law_rows, load_typed_laws, store_snapshots
 from roadlake.plans.typed import refresh_analysis, staged_inputs
-from roadlake.session import fresh_dir
+from roadlake.session import checkpointed, fresh_dir
 from roadlake.sources.tables import append_table, read_or_empty, read_table, replace_table
 
 REPORT = "step string, item string, status string, n bigint"
@@ -48,7 +48,7 @@ def yearly_refresh(spark: SparkSession, base: str, lake: str) -> DataFrame:
     """Run the five yearly steps in order against the lake; one report row per item of each step."""
     ingest = ingest_archives(spark, read_table(spark, base, "crash_archives"), lake).select(
         F.lit("ingest").alias("step"), F.coalesce("parquet_key", "url").alias("item"), "status",
-        F.coalesce("n_rows", F.lit(0)).alias("n")).checkpoint(eager=True)
+        F.coalesce("n_rows", F.lit(0)).alias("n")).transform(checkpointed)
 
     rows = law_rows(*law_inputs(spark, base))
     snaps = store_snapshots(spark, rows, f"{lake}/parquet/laws")

@@ -47,10 +47,18 @@ def work_root(spark: SparkSession) -> str:
     if not root:
         root = tempfile.mkdtemp(prefix="roadlake-")
         spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 
+def checkpointed(df):
+    """``df`` materialised by a reliable checkpoint in the shared checkpoint folder (set up when missing).
+
+    Cuts the lineage, and lets a result that is read several times be computed once.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the work root for one run of a job."""
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
