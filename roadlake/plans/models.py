@@ -78,13 +78,13 @@ def lloyd(points: DataFrame, centers: list[tuple[float, float]], max_rounds: int
         assigned = points.withColumn("cluster", _nearest(centers))
         means = {r["cluster"]: (r["mlat"], r["mlon"]) for r in
                  assigned.groupBy("cluster").agg(F.avg("lat").alias("mlat"), F.avg("lon").alias("mlon")).collect()}
-        if len(means) < k:
-            far = (assigned.withColumn("_d", (F.col("lat") - F.element_at(F.array(*[F.lit(c[0]) for c in centers]),
-                                                                         F.col("cluster") + 1)) ** 2
-                                       + (F.col("lon") - F.element_at(F.array(*[F.lit(c[1]) for c in centers]),
-                                                                      F.col("cluster") + 1)) ** 2)
-                   .orderBy(F.desc("_d")).limit(k - len(means)).collect())
-            empty = [i for i in range(k) if i not in means]
+        empty = [i for i in range(k) if i not in means]
+        if empty:
+            lat = F.array(*[F.lit(c[0]) for c in centers])
+            lon = F.array(*[F.lit(c[1]) for c in centers])
+            own = ((F.col("lat") - F.element_at(lat, F.col("cluster") + 1)) ** 2
+                   + (F.col("lon") - F.element_at(lon, F.col("cluster") + 1)) ** 2)
+            far = assigned.orderBy(own.desc()).limit(len(empty)).collect()
             for i, r in zip(empty, far):
                 means[i] = (r["lat"], r["lon"])
         new = [means.get(i, centers[i]) for i in range(k)]
