@@ -71,3 +71,19 @@ def test_bronze_second_run_is_empty_and_keeps_history(spark, sf):
     years = {r.source_year for r in spark.read.parquet(f"{lake}/bronze/crash_rows").select("source_year").distinct().collect()}
     assert len(years) >= 2
     assert os.path.isdir(lake.replace("file:", "")) or lake.startswith("file:")
+
+
+def test_year_by_year_equals_all_at_once(spark, sf):
+    from roadlake.specs import table_spec
+
+    spec = table_spec("distract")
+    raw = read_table(spark, sf, "distract_rows")
+    year = F.regexp_extract("source_file", r"/([0-9]{4})/", 1)
+    together, apart = fresh_dir(spark, "test-together"), fresh_dir(spark, "test-apart")
+    typed.refresh_entity(spark, raw, spec, f"{together}/t")
+    for y in sorted(r[0] for r in raw.select(year).distinct().collect()):
+        typed.refresh_entity(spark, raw.where(year == y), spec, f"{apart}/t")
+    typed.refresh_entity(spark, raw, spec, f"{apart}/t")
+    a = spark.read.parquet(f"{together}/t").select(*spec.names)
+    b = spark.read.parquet(f"{apart}/t").select(*spec.names)
+    assert a.count() == b.count() and a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
