@@ -57,8 +57,12 @@ def law_inputs(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
 
 
 def daily_snapshots(rows: DataFrame) -> DataFrame:
-    """Per UTC day of fetch, the rows of that day's latest page with a law row, named by the day."""
-    day = F.date_format("fetched_at", "yyyyMMdd")
+    """Per UTC day of fetch, the rows of that day's latest page with a law row, named by the day.
+
+    The day is taken from the UTC wall clock whatever the session's time zone.
+    """
+    utc = F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.col("fetched_at").cast("timestamp_ntz"))
+    day = F.date_format(utc, "yyyyMMdd")
     pages = rows.select("page_id", "fetched_at").distinct().withColumn("day", day)
     best = (pages.groupBy("day").agg(F.max(F.struct("fetched_at", "page_id")).alias("b"))
             .select("day", F.col("b.page_id").alias("page_id")))
