@@ -3,7 +3,6 @@
 from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 import re
 
-from pyspark.sql import functions as F
 
 from roadlake.functions.lenient import lenient_double, lenient_float, lenient_int
 from roadlake.functions.paths import file_stem, first_year_segment
