@@ -310,3 +310,13 @@ def monthly_fatality_seasonality(spark: SparkSession, base: str) -> DataFrame:
     g = c.groupBy("year", "month").agg(F.count(F.lit(1)).alias("crashes"), _deaths().alias("deaths"))
     year_total = F.sum("deaths").over(Window.partitionBy("year"))
     return g.withColumn("share_of_year", F.try_divide(F.col("deaths"), year_total).cast("double"))
+
+
+def hit_and_run_by_year(spark: SparkSession, base: str) -> DataFrame:
+    """Per year: vehicles, hit-and-run vehicles (HIT_RUN 1), their share and deaths among their occupants."""
+    v = current_vehicles(read_table(spark, base, "vehicle_rows"), hit_run=li("HIT_RUN"), deaths=li("DEATHS"))
+    fled = F.col("hit_run") == 1
+    g = v.groupBy("year").agg(
+        F.count(F.lit(1)).alias("vehicles"), F.count_if(fled).alias("hit_run_vehicles"),
+        F.coalesce(F.sum(F.when(fled, F.col("deaths"))), F.lit(0)).cast("bigint").alias("hit_run_deaths"))
+    return g.withColumn("hit_run_share", F.col("hit_run_vehicles") / F.col("vehicles"))

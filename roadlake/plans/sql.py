@@ -482,6 +482,15 @@ FROM (SELECT *, count(*) AS n FROM {t} GROUP BY ALL) GROUP BY source_file HAVING
 """ for t in ("crash_rows", "vehicle_rows", "person_rows", "crash_event_rows", "distract_rows", "drug_test_rows"))
 
 
+HIT_AND_RUN_BY_YEAR = f"""
+WITH v AS ({current('vehicle_rows', VK, {'hit_run': li('HIT_RUN'), 'deaths': li('DEATHS')})})
+SELECT year, count(*) AS vehicles, count(*) FILTER (WHERE hit_run = 1) AS hit_run_vehicles,
+       CAST(coalesce(sum(deaths) FILTER (WHERE hit_run = 1), 0) AS BIGINT) AS hit_run_deaths,
+       CAST(count(*) FILTER (WHERE hit_run = 1) AS DOUBLE) / count(*) AS hit_run_share
+FROM v GROUP BY 1
+"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name → reference SQL, for the queries whose result SQL can state exactly."""
     return {
@@ -535,4 +544,5 @@ def reference_sql() -> dict[str, str]:
         "fatals_consistency": FATALS_CONSISTENCY,
         "quarantine_bad_rows": QUARANTINE_BAD_ROWS,
         "duplicate_rows_report": DUPLICATE_ROWS_REPORT,
+        "hit_and_run_by_year": HIT_AND_RUN_BY_YEAR,
     }
