@@ -66,12 +66,19 @@ def typed_value(c: Column, dtype: str) -> Column:
 
 
 def require_keys(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """Keep rows whose required raw key columns are all non-null (tested before typing)."""
+    """Keep rows whose required raw key columns are all non-null (tested before typing).
+
+    Written as ``isNotNull`` conditions, which reach the Parquet scan as pushed
+    filters (``dropna`` would not).
+    """
     have = column_lookup(df)
     missing = [r for r in spec.required_raw if r.upper() not in have]
     if missing:
         raise ValueError(f"{spec.entity}: key columns {missing} are missing from the input")
-    return df.dropna(subset=[have[r.upper()] for r in spec.required_raw])
+    cond = F.lit(True)
+    for r in spec.required_raw:
+        cond = cond & F.col(f"`{have[r.upper()]}`").isNotNull()
+    return df.where(cond)
 
 
 def missing_columns(df: DataFrame, spec: TableSpec) -> list[str]:
