@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlake.llm.frames import table
+from roadlake.session import checkpointed
 
 STRIPPED = " \t\n\x0b\x0c\r"
 
@@ -37,6 +38,7 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -> Dat
                          F.posexplode(F.transform(lines_of(F.col("text")), line_key)).alias("line", "key"))
              .where(F.length("key") >= min_chars)
              .select(F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2"), "doc_id", "version", "line"))
+    lines = checkpointed(lines)  # hashes only; dealing out by range reads its input more than once
     held = (lines.repartitionByRange("h1", "h2", "doc_id").sortWithinPartitions("h1", "h2", "doc_id", "line")
             .groupBy("h1", "h2", "doc_id").agg(F.collect_list(F.struct("version", "line")).alias("lines")))
     common = (held.groupBy("h1", "h2").agg(F.count("*").alias("docs"), F.max("doc_id").alias("keeper"))
