@@ -21,7 +21,9 @@ from roadlake.llm.hashing import scramble, slices, word_hashes
 from roadlake.session import fresh_dir, local_path
 
 #: Stand-ins for the hashes of the beginning and the end of a text.
-BEGIN, END = np.uint64(0x1B873593CC9E2D51), np.uint64(0x85EBCA6BC2B2AE35)
+BEGIN, END = np.uint64(0x1B873593CC9E0000), np.uint64(0x85EBCA6BC2B20000)
+#: Words are told apart by 48 bits; the zero bytes below them cost nothing once compressed.
+KEPT_BITS = np.uint64(0xFFFFFFFFFFFF0000)
 #: Words that a task counts before it hands counts on.
 TASK_WORDS = 6_000_000
 #: Of each word: its tokens, the words before it, the tokens after it, and the pairs it begins that
@@ -32,6 +34,7 @@ FIELDS = ("count", "before", "after", "once", "twice", "thrice", "four", "pairs"
 def tokens_of(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each token's hash and that of the one before it, and where each text begins, with the end."""
     words, firsts = word_hashes(texts)
+    words &= KEPT_BITS
     begins = firsts + np.arange(len(firsts))
     tokens = np.full(len(words) + len(texts), END, dtype=np.uint64)
     tokens[np.arange(len(words)) + np.repeat(np.arange(len(texts)), np.diff(firsts))] = words
