@@ -57,7 +57,7 @@ def summed(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 def planes(values: np.ndarray) -> bytes:
     """The values' bytes, all first bytes before all second ones, so that sorted values compress well."""
-    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+    return values.view(np.uint8).reshape(-1, values.dtype.itemsize).T.tobytes()
 
 
 def from_planes(data: bytes, kind: type) -> np.ndarray:
