@@ -55,13 +55,3 @@ def merge_latest(current: DataFrame, updates: DataFrame, keys: Sequence[str],
     both = current.unionByName(updates.select(*cols))
     values = [c for c in cols if c not in keys and c != order]
     return latest_per_key(both, keys, order, values).select(*cols)
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """``df`` marked for broadcast when a count proves it has at most ``max_rows`` rows.
-
-    Meant for small side tables (rules per site, revised keys); the count reads
-    only that table. Above the bound the join falls back to a shuffle, where
-    AQE still splits a skewed partition.
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

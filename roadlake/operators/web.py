@@ -15,7 +15,6 @@ from pyspark.sql import types as T
 
 from roadlake.functions.labels import STATE_NAMES
 from roadlake.functions.lenient import strip_text
-from roadlake.operators.keys import bounded_broadcast
 
 ROWS_TYPE = T.ArrayType(T.ArrayType(T.StringType()))
 
@@ -153,7 +152,6 @@ def robots_rules(robots: DataFrame) -> DataFrame:
 
 
 # Largest rules table sent whole to every task; beyond it both sides shuffle on the origin.
-MAX_BROADCAST_RULES = 100_000
 
 
 def url_origin(url) -> F.Column:
@@ -166,11 +164,10 @@ def robots_filter(pages: DataFrame, robots: DataFrame) -> DataFrame:
     """(page_id, url, allowed): a page is refused when its url starts with its origin plus a disallowed prefix.
 
     The rules table has a few lines per origin and is joined on the origin.
-    It is broadcast when a count proves it small, so a host serving most pages
-    does not pile up in one task; otherwise both sides shuffle on the origin
-    and AQE splits a skewed partition.
+    Adaptive execution broadcasts it by its measured size, and else splits the
+    partition of a host that serves most pages.
     """
-    rules = bounded_broadcast(robots_rules(robots), MAX_BROADCAST_RULES)
+    rules = robots_rules(robots)
     p = pages.select("page_id", "url", url_origin("url").alias("origin"))
     cond = (p["origin"] == rules["origin"]) & p["url"].startswith(F.concat(rules["origin"], rules["prefix"]))
     blocked = p.join(rules, cond, "left_semi").select("page_id").withColumn("blocked", F.lit(True))

@@ -76,7 +76,7 @@ def write_csv_snapshots(snapshots: DataFrame, folder: str) -> None:
     out = snapshots.select(
         "snapshot", *[F.col(c).alias(h) for c, h in zip(LAW_COLUMNS, LAW_HEADERS)])
     (out.repartition("snapshot").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .option("header", True).option("encoding", "UTF-8").partitionBy("snapshot").csv(folder))
+     .option("header", True).option("encoding", "UTF-8").option("escape", '"').partitionBy("snapshot").csv(folder))
 
 
 def read_csv_snapshots(spark: SparkSession, folder: str, na_tokens=NA_TOKENS) -> DataFrame:
@@ -193,7 +193,7 @@ def load_typed_laws(spark: SparkSession, bronze: DataFrame) -> DataFrame:
     if "row_index" not in bronze.columns:
         bronze = bronze.withColumn("row_index", F.monotonically_increasing_id())
     low = lowercase_text(bronze, {**mapping, "row_index": "row_index"})
-    first = Window.partitionBy("state").orderBy("row_index")
+    first = Window.partitionBy("state").orderBy(F.col("row_index").cast("long"))
     return (low.where(F.col("state").isNotNull()).withColumn("_n", F.row_number().over(first))
             .where("_n = 1").select(*LAW_COLUMNS))
 

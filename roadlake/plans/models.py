@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlake.functions.lenient import lenient_int
+from roadlake.operators.graph import connected_components
 from roadlake.plans.current import CRASH_KEY, PERSON_KEY, current_events, current_persons
 from roadlake.plans.fatalities import _coordinates
 from roadlake.sources.tables import read_table
@@ -20,40 +21,13 @@ li = lenient_int
 OBJECT = 5555
 
 
-def connected_components(edges: DataFrame, group: list[str], max_rounds: int = 100) -> DataFrame:
-    """Label every vertex with the smallest vertex of its component, within each group.
-
-    ``edges`` has the group columns plus ``src`` and ``dst``. Labels spread by
-    min-label propagation: each round joins labels onto edges (both on the
-    group and vertex, so no group is gathered in one task) and keeps the
-    smallest label seen, until no label changes. The number of rounds is the
-    largest component diameter; each round's labels are checkpointed, which
-    cuts the lineage and keeps the change test from recomputing the round.
-    """
-    both = edges.select(*group, "src", "dst").unionByName(
-        edges.select(*group, F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    both = both.transform(checkpointed)
-    labels = both.groupBy(*group, F.col("src").alias("v")).agg(F.least(F.col("src"), F.min("dst")).alias("label"))
-    labels = labels.transform(checkpointed)
-    for _ in range(max_rounds):
-        spread = (both.join(labels.withColumnRenamed("v", "src"), group + ["src"])
-                  .groupBy(*group, F.col("dst").alias("v")).agg(F.min("label").alias("nl")))
-        new = (labels.join(spread, group + ["v"], "left")
-               .select(*group, "v", F.least("label", F.coalesce("nl", "label")).alias("label"),
-                       F.col("label").alias("old"))).transform(checkpointed)
-        changed = new.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = new.select(*group, "v", "label")
-        if not changed:
-            break
-    return labels
-
-
 def multi_vehicle_chains(spark: SparkSession, base: str) -> DataFrame:
     """Vehicles linked by vehicle-to-vehicle collision events, grouped into chains within each crash."""
     e = current_events(read_table(spark, base, "crash_event_rows"), v1=li("VNUMBER1"), v2=li("VNUMBER2"))
     links = e.where(F.col("v1").isNotNull() & F.col("v2").isNotNull() & (F.col("v2") != OBJECT))
-    edges = links.select(*CRASH_KEY, F.col("v1").alias("src"), F.col("v2").alias("dst"))
-    labels = connected_components(edges, list(CRASH_KEY))
+    vehicle = lambda number: F.struct(*CRASH_KEY, F.col(number).alias("v"))
+    labels = connected_components(links.select(vehicle("v1").alias("a"), vehicle("v2").alias("b"))) \
+        .select("node.*", F.col("component.v").alias("label"))
     sizes = labels.groupBy(*CRASH_KEY, "label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, list(CRASH_KEY) + ["label"]).select(
         *CRASH_KEY, F.col("v").alias("veh_no"), F.col("label").alias("component"), "size")
@@ -66,18 +40,20 @@ def _nearest(centers: list[tuple[float, float]]) -> F.Column:
     return F.array_min(F.array(*d))["i"]
 
 
-def lloyd(points: DataFrame, centers: list[tuple[float, float]], max_rounds: int = 300) -> tuple[DataFrame, list]:
+def lloyd(points: DataFrame, centers: list[tuple[float, float]]) -> tuple[DataFrame, list]:
     """Refine k centres until every point's centre is a nearest one and every centre is its points' mean.
 
     Only the k centres travel to the driver each round. A centre that loses
     all its points is moved to the point farthest from its own centre, so all
-    k clusters stay non-empty.
+    k clusters stay non-empty. Means are taken over decimals, whose sums don't
+    depend on the order of rows, so the loop ends when no centre moves.
     """
     k = len(centers)
-    for _ in range(max_rounds):
+    mean = lambda c: F.avg(F.col(c).cast("decimal(18,9)")).cast("double")
+    while True:
         assigned = points.withColumn("cluster", _nearest(centers))
         means = {r["cluster"]: (r["mlat"], r["mlon"]) for r in
-                 assigned.groupBy("cluster").agg(F.avg("lat").alias("mlat"), F.avg("lon").alias("mlon")).collect()}
+                 assigned.groupBy("cluster").agg(mean("lat").alias("mlat"), mean("lon").alias("mlon")).collect()}
         empty = [i for i in range(k) if i not in means]
         if empty:
             lat = F.array(*[F.lit(c[0]) for c in centers])
@@ -91,7 +67,6 @@ def lloyd(points: DataFrame, centers: list[tuple[float, float]], max_rounds: int
         if new == centers:
             return assigned, centers
         centers = new
-    return points.withColumn("cluster", _nearest(centers)), centers
 
 
 def crash_location_clusters(spark: SparkSession, base: str, k: int = 20, seed: int = 7) -> DataFrame:

@@ -13,7 +13,7 @@ from roadlake.plans.bronze import load_bronze, staged_tables
 from roadlake.plans.laws import law_inputs, law_rows, load_typed_laws, store_snapshots
 from roadlake.plans.typed import refresh_analysis, staged_inputs
 from roadlake.session import checkpointed, fresh_dir
-from roadlake.sources.tables import append_table, read_or_empty, read_table, replace_table
+from roadlake.sources.tables import append_table, read_or_empty, read_table, replace_table, table_exists
 
 REPORT = "step string, item string, status string, n bigint"
 
@@ -56,7 +56,8 @@ def yearly_refresh(spark: SparkSession, base: str, lake: str) -> DataFrame:
                                                       F.lit("written").alias("status"), F.col("count").alias("n"))
 
     ledger_path = f"{lake}/config/ingest_ledger"
-    append_table(read_table(spark, base, "ingest_ledger"), ledger_path)
+    if not table_exists(spark, ledger_path):
+        append_table(read_table(spark, base, "ingest_ledger"), ledger_path)
     catalog = L.staged_files(read_table(spark, base, "file_listing"))
     bronze = load_bronze(spark, catalog, ledger_path, staged_tables(spark, base), lake).select(
         F.lit("bronze").alias("step"), F.col("file_path").alias("item"), "status", F.col("n_rows").alias("n"))
@@ -64,8 +65,8 @@ def yearly_refresh(spark: SparkSession, base: str, lake: str) -> DataFrame:
     laws = load_latest_snapshot(spark, f"{lake}/parquet/laws", lake)
 
     marks = f"{lake}/config/run_marks"
-    append_table(read_table(spark, base, "run_marks").select("id", "last_run", F.lit(0).cast("long").alias("seq")),
-                 marks)
+    if not table_exists(spark, marks):
+        append_table(read_table(spark, base, "run_marks").select("id", "last_run", F.lit(0).cast("long").alias("seq")), marks)
     refresh = refresh_analysis(spark, staged_inputs(spark, base), spark.read.parquet(ledger_path), marks, lake).select(
         F.lit("refresh").alias("step"), F.col("entity").alias("item"), "status", F.col("rows_appended").alias("n"))
     return ingest.unionByName(scrape).unionByName(bronze).unionByName(laws).unionByName(refresh)

@@ -13,6 +13,7 @@ import csv
 import io
 import uuid
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -60,8 +61,8 @@ def _members_of(url, year, scope, status, content) -> Iterator[tuple]:
             continue
         try:
             data = zf.read(info)
-        except Exception:
-            continue
+        except (zipfile.BadZipFile, zlib.error, RuntimeError, NotImplementedError, EOFError, OSError):
+            data = None  # damaged, encrypted or packed in an unknown way
         found = True
         yield (url, year, scope, "ok", info.filename, int(info.file_size), data)
     if not found:
@@ -71,15 +72,16 @@ def _members_of(url, year, scope, status, content) -> Iterator[tuple]:
 def _explode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     cols = ["url", "year", "scope", "archive_status", "member", "size", "content"]
     for b in batches:
-        out = []
         for r in b.itertuples(index=False):
-            out.extend(_members_of(r.url, r.year, r.scope, r.status, r.content))
-        yield pd.DataFrame(out, columns=cols)
+            for member in _members_of(r.url, r.year, r.scope, r.status, r.content):  # one at a time, as they can be large
+                yield pd.DataFrame([member], columns=cols)
 
 
 def zip_members(archives: DataFrame) -> DataFrame:
     """Non-empty, non-folder members of each archive, any extension, with their bytes.
 
+    A member that can't be read keeps its row, with NULL content.
+
     An archive that gives no member yields one row with NULL member and an
     archive_status of 'not_found' (no content), 'unreadable' (not a ZIP) or
     'empty'. The scope is normalised.
@@ -118,6 +120,7 @@ def parse_csv(content: bytes, na_tokens=NA_TOKENS) -> tuple[list[str], list[list
     text = content.decode("latin-1")
     if text.startswith(UTF8_BOM):
         text = text[len(UTF8_BOM):]
+    csv.field_size_limit(2 ** 31 - 1)
     reader = csv.reader(io.StringIO(text, newline=""))
     header: list[str] | None = None
     records: list[list[str | None]] = []

@@ -14,6 +14,7 @@ TEMPLATE = "https://static.example/{year}/{scope}/CRASH{year}{scope}CSV.zip"
 # Invented CSV content for the test: a byte-order mark, leading zeros, a Latin-1 byte, an NA token,
 # and a quoted field holding a comma and a line break.
 ACCIDENT = b'\xef\xbb\xbfST_CASE,STATE,NAME\r\n007,12,Pe\xf1a\r\n8,NA,"Vale, North\nside"\r\n\r\n9,01,"say ""hi"""\r\n'
+from roadlake.session import fresh_dir
 
 
 def zip_bytes(members):
@@ -103,7 +104,21 @@ def test_scan_and_union_on_given_archives(spark, sf):
     cells = P.scan_csv_strings(spark, sf)
     assert cells.where(F.col("value").isin("NA", "")).count() == 0
     u = P.union_to_newest_schema(spark, sf)
-    assert u.columns == ["year", "ST_CASE", "STATE", "STATENAME", "COUNTY", "COUNTYNAME", "MONTH", "YEAR", "FATALS",
+    assert u.columns == ["archive_year", "ST_CASE", "STATE", "STATENAME", "COUNTY", "COUNTYNAME", "MONTH", "YEAR", "FATALS",
                          "TWAY_ID"]
     recs = cells.where(F.lower("member") == "accident.csv").select("url", "member", "record").distinct().count()
-    assert u.count() == recs
+    place = fresh_dir(spark, "test-union")
+    u.write.parquet(place)
+    assert spark.read.parquet(place).count() == recs
+
+
+def test_damaged_members_and_long_fields(spark, tmp_path):
+    """The archive is made up: one member is damaged on purpose, another holds a very long field."""
+    data = io.BytesIO()
+    with zipfile.ZipFile(data, "w") as z:
+        z.writestr("bad.csv", "A\nbroken-member\n")
+        z.writestr("long.csv", "A\n" + "x" * 200_000 + "\n")
+    content = data.getvalue().replace(b"broken-member", b"BROKEN-member", 1)
+    df = spark.createDataFrame([("u", 2020, "National", 200, bytearray(content))], "url string, year int, scope string, status int, content binary")
+    got = {r.member: (r.status, r.n_rows) for r in P.ingest_archives(spark, df, str(tmp_path)).collect()}
+    assert got == {"bad.csv": ("unreadable", 0), "long.csv": ("staged", 1)}

@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
+from roadlake.operators.graph import connected_components
 from roadlake.plans import fatalities, models
 from roadlake.plans.current import PERSON_KEY, current_crashes
 from roadlake.functions.lenient import lenient_int
@@ -11,8 +12,11 @@ from roadlake.functions.lenient import lenient_int
 
 def test_components_match_union_find(spark):
     edges = [(1, 1, 2), (1, 2, 3), (1, 5, 6), (2, 1, 2), (2, 7, 7), (3, 4, 9), (3, 9, 4), (3, 8, 9)]
-    df = spark.createDataFrame(edges, "g int, src int, dst int")
-    got = {(r.g, r.v): r.label for r in models.connected_components(df, ["g"]).collect()}
+    order = np.random.default_rng(1).permutation(300).tolist()
+    edges += [(4, a, b) for a, b in zip(order, order[1:])]  # one chain of 300
+    df = spark.createDataFrame(edges, "g int, src int, dst int").select(F.struct("g", F.col("src").alias("v")).alias("a"),
+                                                                        F.struct("g", F.col("dst").alias("v")).alias("b"))
+    got = {(r.node.g, r.node.v): r.component.v for r in connected_components(df).collect()}
     parent = {}
 
     def find(x):

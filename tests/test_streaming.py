@@ -1,11 +1,12 @@
 """Streams equal their batch results and resume from their checkpoints."""
 
+import glob
 import os
 
 from pyspark.sql import functions as F
 
 from roadlake.plans import fatalities
-from roadlake.session import fresh_dir
+from roadlake.session import fresh_dir, local_path
 from roadlake.streaming import bronze_files, crash_counts, current_laws
 from roadlake.plans.laws import current_laws as batch_laws, law_inputs
 
@@ -42,3 +43,16 @@ def test_bronze_stream_second_run_writes_nothing(spark, sf):
     again = bronze_files.stream_bronze_files(spark, sf, work)
     assert rows(first) == rows(again)
     assert spark.read.parquet(f"{work}/config/ingest_ledger").count() == ledger_rows
+
+
+def test_replayed_batch_keeps_its_rows(spark, sf):
+    work = fresh_dir(spark, "test-bronze-replay")
+    first = rows(bronze_files.stream_bronze_files(spark, sf, work))
+    for name in bronze_files.STAGED:  # as after a stop between the data and the commit
+        for commit in glob.glob(f"{local_path(work)}/checkpoint/{name}/commits/*"):
+            os.remove(commit)
+        for crc in glob.glob(f"{local_path(work)}/checkpoint/{name}/commits/.*.crc"):
+            os.remove(crc)
+    ledger = spark.read.parquet(f"{work}/config/ingest_ledger").count()
+    assert rows(bronze_files.stream_bronze_files(spark, sf, work)) == first
+    assert spark.read.parquet(f"{work}/config/ingest_ledger").count() == ledger

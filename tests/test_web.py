@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from roadlake.functions.labels import STATE_NAMES
 from roadlake.operators import web
 from roadlake.plans import laws
+from roadlake.session import fresh_dir
 
 
 def _pages(spark, rows):
@@ -132,3 +133,13 @@ def test_change_history_marks_first_and_changed_rows(spark, sf):
     rows = laws.law_rows(*laws.law_inputs(spark, sf))
     firsts = rows.groupBy("state").agg(F.min(F.struct("fetched_at", "page_id")).alias("f"))
     assert hist.where(F.col("previous_page_id").isNull()).count() == firsts.count()
+
+
+def test_snapshots_keep_quotes_commas_and_breaks(spark):
+    """The law texts are made up to hold every character that CSV treats specially."""
+    text = 'riders "under 18", and\nothers'
+    df = spark.createDataFrame([("motorcycle_helmet_laws_20240101", "Ohio", text, 'a "b"', "1, 2")],
+                               "snapshot string, state string, required_to_wear_helmet string, motorcycle_type_vehicles_not_covered string, footnotes string")
+    folder = fresh_dir(spark, "test-snapshots")
+    laws.write_csv_snapshots(df, folder)
+    assert [tuple(r)[1:] for r in laws.read_csv_snapshots(spark, folder).collect()] == [("Ohio", text, 'a "b"', "1, 2")]
