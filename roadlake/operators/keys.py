@@ -1,6 +1,6 @@
 """Key-based loads: insert-only appends, newest-row selection and merges.
 
-All of these are hash aggregates or anti/equi joins on the key, so Spark
+All of these are aggregates or anti/equi joins on the key, so Spark
 shuffles once on the key and combines map-side. No group is collected.
 """
 
@@ -37,7 +37,7 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: str = "source_file
     """One row per key: the ``values`` of a row with the greatest ``order`` value.
 
     Rows with a NULL key part are dropped. Implemented as ``max(struct(order,
-    values...))`` per key, a partial (map-side) hash aggregate; ties inside the
+    values...))`` per key, an aggregate that combines rows before the shuffle; ties inside the
     newest file are broken by the values themselves, so the result is deterministic.
     """
     payload = F.struct(F.col(order).alias(order), *[F.col(v) for v in values])

@@ -1,7 +1,7 @@
 """Fatality analytics over the current crash, vehicle, person and event rows.
 
 Every query takes the folder of staged tables and returns a DataFrame. The
-newest-row selection is one partial hash aggregate per key; the reports are
+newest-row selection is one partial aggregate per key; the reports are
 further aggregates, so each query shuffles a few times on small keys and never
 collects a group.
 """
