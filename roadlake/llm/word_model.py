@@ -126,10 +126,12 @@ def store_pairs(counts: DataFrame, folder: str, bits: int) -> DataFrame:
         number = shard["shard"][0].as_py()
         save(folder, f"pairs-{number}", keys)
         save(folder, f"times-{number}", times.astype(np.float32))
-        zero, one = np.zeros_like(times), np.ones_like(times)
-        ends = np.stack([times, one, *[zero] * 6], axis=1)
-        begins = np.stack([zero, zero, times, *[(times == k).astype(np.int64) for k in (1, 2, 3, 4)], one], axis=1)
-        distinct, sums = summed(np.concatenate([words, earlier]), np.concatenate([ends, begins]))
+        sums = np.zeros((2 * len(times), len(FIELDS)), dtype=np.float32)
+        ends, begins = sums[:len(times)], sums[len(times):]
+        ends[:, 0], ends[:, 1], begins[:, 2], begins[:, 7] = times, 1, times, 1
+        for k in (1, 2, 3, 4):
+            begins[:, k + 2] = times == k
+        distinct, sums = summed(np.concatenate([words, earlier]), sums)
         edges = shard_edges(distinct, bits)
         rows = [(k, planes(distinct[a:b]), sums[a:b].astype(np.float64).T.tobytes())
                 for k, (a, b) in enumerate(zip(edges[:-1], edges[1:])) if b > a]
@@ -163,7 +165,7 @@ def discounts(counts: list[float]) -> np.ndarray:
     return np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], [0, 0.1, 0.1, 0.1], [0, 0.95, 1.9, 2.9])
 
 
-def fit(texts: DataFrame, shard_bytes: int = 32 << 20) -> dict:
+def fit(texts: DataFrame, shard_bytes: int = 8 << 20) -> dict:
     """Count all of ``texts`` (``text``; null: empty) and store the model; returns its place and totals.
 
     The session's ``spark.checkpoint.dir`` must be a folder that all machines mount, since files are
