@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from roadlake.functions.labels import LAW_COLUMNS, LAW_HEADERS
 from roadlake.functions.lenient import NA_TOKENS
 from roadlake.operators import web
+from roadlake.operators.conform import lowercase_text
+from roadlake.operators.keys import insert_new_keys
 from roadlake.session import checkpointed, fresh_dir
-from roadlake.sources.tables import read_table
+from roadlake.sources.tables import append_table, read_or_empty, read_table, replace_table
 
 
 def allowed_pages(pages: DataFrame, robots: DataFrame) -> DataFrame:
@@ -169,9 +171,6 @@ def typed_helmet_laws(spark: SparkSession, base: str, lake: str | None = None) -
     typed table then receives only states it does not hold yet, so a rerun
     adds nothing. Returns the typed table.
     """
-    from roadlake.operators.keys import insert_new_keys
-    from roadlake.sources.tables import append_table, read_or_empty, replace_table
-
     lake = lake or fresh_dir(spark, "law-lake")
     bronze, typed = f"{lake}/bronze/motorcycle_helmet_laws", f"{lake}/analysis/motorcycle_helmet_laws"
     latest = latest_page_rows(law_rows(*law_inputs(spark, base)))
@@ -187,8 +186,6 @@ def load_typed_laws(spark: SparkSession, bronze: DataFrame) -> DataFrame:
 
     When two rows name one state, the one with the lower ``row_index`` is kept.
     """
-    from roadlake.operators.conform import lowercase_text
-
     mapping = dict(zip(LAW_HEADERS, LAW_COLUMNS))
     if "row_index" not in bronze.columns:
         bronze = bronze.withColumn("row_index", F.monotonically_increasing_id())
@@ -216,9 +213,35 @@ def law_change_history(spark: SparkSession, base: str) -> DataFrame:
                                    "motorcycle_type_vehicles_not_covered", "previous_page_id")
 
 
-def load_latest_law_snapshot(spark: SparkSession, base: str) -> DataFrame:
-    """The law snapshot file modified last (ties: greatest key) among listed snapshot Parquet keys."""
-    return latest_snapshot_file(read_table(spark, base, "file_listing"))
+def replace_bronze_laws(spark: SparkSession, base: str, lake: str) -> DataFrame:
+    """Replace the bronze law table with the rows of the newest listed snapshot; returns that snapshot's listing row.
+
+    Without a listed snapshot the table stays as it is.
+    """
+    chosen = latest_snapshot_file(read_table(spark, base, "file_listing")).transform(checkpointed)
+    if chosen.count():
+        rows = read_table(spark, base, "law_snapshot_rows").join(chosen, "object_name", "left_semi")
+        replace_table(rows, f"{lake}/bronze/motorcycle_helmet_laws")
+    return chosen
+
+
+def load_latest_law_snapshot(spark: SparkSession, base: str, lake: str | None = None) -> DataFrame:
+    """Load the law snapshot file modified last (ties: greatest key) into the bronze law table; returns the choice."""
+    return replace_bronze_laws(spark, base, lake or fresh_dir(spark, "law-snapshot"))
+
+
+def load_law_snapshot_rows(spark: SparkSession, base: str, lake: str | None = None) -> DataFrame:
+    """Load the newest law snapshot into bronze and add its new states to the typed law table, which is returned.
+
+    Texts are lower-cased. All rows of a new state are kept; a state already typed keeps its rows.
+    """
+    lake = lake or fresh_dir(spark, "law-snapshot")
+    typed = f"{lake}/analysis/motorcycle_helmet_laws"
+    target = read_or_empty(spark, typed, ", ".join(f"`{c}` string" for c in LAW_COLUMNS))
+    if replace_bronze_laws(spark, base, lake).count():
+        rows = spark.read.parquet(f"{lake}/bronze/motorcycle_helmet_laws").where("state is not null")
+        append_table(insert_new_keys(lowercase_text(rows, {c: c for c in LAW_COLUMNS}), target, ["state"]), typed)
+    return read_or_empty(spark, typed, ", ".join(f"`{c}` string" for c in LAW_COLUMNS))
 
 
 def latest_snapshot_file(listing: DataFrame, name: str = "motorcycle_helmet_laws") -> DataFrame:

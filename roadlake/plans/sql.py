@@ -491,6 +491,58 @@ FROM v GROUP BY 1
 """
 
 
+VEHICLE_MAKE_MODEL_RISK = f"""
+WITH v AS ({current('vehicle_rows', VK, {'deaths': li('DEATHS'), 'body_typ': li('BODY_TYP'), 'makename': 'MAKENAME'})})
+SELECT {_name('makename')} AS make,
+       CASE WHEN body_typ BETWEEN 1 AND 13 THEN 'car' WHEN body_typ BETWEEN 14 AND 19 THEN 'utility'
+            WHEN body_typ BETWEEN 20 AND 29 THEN 'van' WHEN body_typ BETWEEN 30 AND 49 THEN 'light truck'
+            WHEN body_typ BETWEEN 50 AND 59 THEN 'bus' WHEN body_typ BETWEEN 60 AND 79 THEN 'heavy truck'
+            WHEN body_typ BETWEEN 80 AND 89 THEN 'motorcycle' ELSE 'other' END AS body_band,
+       count(*) AS vehicles, CAST(coalesce(sum(deaths), 0) AS BIGINT) AS deaths,
+       CAST(coalesce(sum(deaths), 0) AS DOUBLE) / count(*) AS deaths_per_vehicle
+FROM v WHERE {_name('makename')} <> '' GROUP BY 1, 2 HAVING count(*) >= 10
+"""
+
+HELMET_EFFECT_RIDER_PAIRS = f"""
+WITH p AS ({current('person_rows', PK, {'inj_sev': li('INJ_SEV'), 'per_typ': li('PER_TYP'), 'body_typ': li('BODY_TYP'), 'helm_use': li('HELM_USE')})}),
+r AS (SELECT *, helm_use IN (5, 16, 19) AS helmet, coalesce(inj_sev = 4, false) AS killed,
+             count(*) OVER (PARTITION BY year, state, st_case, veh_no, per_typ) AS n
+      FROM p WHERE body_typ BETWEEN 80 AND 89 AND per_typ IN (1, 2)),
+u AS (SELECT * FROM r WHERE n = 1 AND helm_use IN (5, 16, 17, 19)),
+s AS (SELECT CASE a.per_typ WHEN 1 THEN 'driver' ELSE 'passenger' END AS subject, b.helmet AS control_helmeted,
+             a.helmet, a.killed, b.killed AS control_killed
+      FROM u a JOIN u b USING (year, state, st_case, veh_no) WHERE a.per_typ <> b.per_typ),
+t AS (SELECT subject, control_helmeted, count(*) FILTER (helmet AND killed) AS hd, count(*) FILTER (helmet AND control_killed) AS hc,
+             count(*) FILTER (NOT helmet AND killed) AS bd, count(*) FILTER (NOT helmet AND control_killed) AS bc
+      FROM s GROUP BY 1, 2),
+four AS (SELECT * FROM (VALUES ('driver'), ('passenger')) x(subject), (VALUES (true), (false)) y(control_helmeted))
+SELECT subject, control_helmeted, coalesce(hd, 0) AS helmeted_deaths, coalesce(hc, 0) AS helmeted_control_deaths,
+       coalesce(bd, 0) AS bare_deaths, coalesce(bc, 0) AS bare_control_deaths,
+       CASE WHEN hc > 0 AND bc > 0 AND bd > 0 THEN (hd / hc) / (bd / bc) END AS risk_ratio
+FROM four LEFT JOIN t USING (subject, control_helmeted)
+"""
+
+
+def _cell(name: str) -> str:
+    return f"[c.value for c in cells if upper(c.name) = '{name}'][1]"
+
+
+VEHICLE_FACTOR_DEATHS = f"""
+WITH v AS ({current('vehicle_rows', VK, {'deaths': li('DEATHS')})}),
+f AS (""" + " UNION ALL ".join(f"""
+SELECT '{entity}' AS entity, {YEAR} AS year, source_file, {_cell('STATE')} AS s, {_cell('ST_CASE')} AS c, {_cell('VEH_NO')} AS v, {_cell(column)} AS x
+FROM further_rows WHERE lower(source_file) LIKE '%/{entity}.parquet'""" for entity, column in (
+    ("damage", "DAMAGE"), ("drimpair", "DRIMPAIR"), ("driverrf", "DRIVERRF"), ("factor", "VEHICLECC"), ("maneuver", "MANEUVER"),
+    ("vehiclesf", "VEHICLESF"), ("violatn", "VIOLATION"), ("vision", "VISION"))) + f"""),
+k AS (SELECT entity, year, {li('s')} AS state, {li('c')} AS st_case, {li('v')} AS veh_no, source_file, {li('x')} AS code FROM f),
+n AS (SELECT *, source_file = max(source_file) OVER (PARTITION BY entity, year, state, st_case, veh_no) AS newest FROM k)
+SELECT entity, code, count(*) AS vehicles, count(*) FILTER (deaths >= 1) AS fatal_vehicles,
+       CAST(count(*) FILTER (deaths >= 1) AS DOUBLE) / count(*) AS share
+FROM (SELECT DISTINCT entity, year, state, st_case, veh_no, code FROM n WHERE newest) JOIN v USING (year, state, st_case, veh_no)
+GROUP BY 1, 2
+"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name → reference SQL, for the queries whose result SQL can state exactly."""
     return {
@@ -545,4 +597,7 @@ def reference_sql() -> dict[str, str]:
         "quarantine_bad_rows": QUARANTINE_BAD_ROWS,
         "duplicate_rows_report": DUPLICATE_ROWS_REPORT,
         "hit_and_run_by_year": HIT_AND_RUN_BY_YEAR,
+        "vehicle_make_model_risk": VEHICLE_MAKE_MODEL_RISK,
+        "helmet_effect_rider_pairs": HELMET_EFFECT_RIDER_PAIRS,
+        "vehicle_factor_deaths": VEHICLE_FACTOR_DEATHS,
     }

@@ -8,6 +8,7 @@ partitioned by ``source_year`` so later anti joins can prune by year.
 
 from __future__ import annotations
 
+import logging
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -171,6 +172,7 @@ def refresh_analysis(spark: SparkSession, staged: dict[str, DataFrame | None], l
             spec = table_spec(entity)
             return entity, refresh_entity(spark, raw, spec, f"{lake}/analysis/{spec.table}"), "ok"
         except Exception:
+            logging.getLogger(__name__).exception("refresh of %s failed", entity)
             return entity, 0, "failed"
 
     with ThreadPoolExecutor(max_workers=parallel) as pool:

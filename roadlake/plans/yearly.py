@@ -14,6 +14,7 @@ from roadlake.plans.laws import law_inputs, law_rows, load_typed_laws, store_sna
 from roadlake.plans.typed import refresh_analysis, staged_inputs
 from roadlake.session import checkpointed, fresh_dir
 from roadlake.sources.tables import append_table, read_or_empty, read_table, replace_table, table_exists
+from roadlake.specs import table_spec
 
 REPORT = "step string, item string, status string, n bigint"
 
@@ -44,29 +45,75 @@ def load_latest_snapshot(spark: SparkSession, snapshots: str, lake: str) -> Data
     return spark.createDataFrame([("laws", folder.rsplit("/", 1)[-1], "loaded", n)], REPORT)
 
 
+def staged_archive_rows(spark: SparkSession, files: DataFrame, lake: str, entities: tuple[str, ...]) -> dict[str, DataFrame]:
+    """The staged Parquet ``files`` (entity, year, path) under ``lake``, one frame per entity with its ``source_file``.
+
+    Columns are those of the entity's newest file and whatever else its typed table reads, all text.
+    """
+    age = F.struct((-F.col("year")).alias("age"), "path")
+    newest = files.where(F.col("entity").isin(*entities)).groupBy("entity").agg(F.min(age)["path"].alias("path")).collect()
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    out = {}
+    for r in newest:
+        columns = {c.upper(): c for c in (*(c.raw for c in table_spec(r.entity).columns), *spark.read.parquet(f"{lake}/{r.path}").columns)}
+        any_case = "".join(f"[{c}{c.upper()}]" for c in r.entity)
+        rows = (spark.read.schema(", ".join(f"`{c}` string" for c in columns.values())).option("recursiveFileLookup", "true")
+                .option("pathGlobFilter", f"{any_case}.parquet").parquet(f"{lake}/parquet/crash"))
+        out[r.entity] = rows.select("*", F.regexp_extract(path, ".*(parquet/crash/.*)$", 1).alias("source_file"))
+    return out
+
+
+def load_archives(spark: SparkSession, archives: DataFrame, lake: str,
+                  entities: tuple[str, ...] = ("accident", "person", "weather")) -> DataFrame:
+    """Take archives the whole way into typed tables: stage their members, load new files into bronze, refresh.
+
+    Returns the status rows of the members. A second run finds all files in the ledger and adds nothing.
+    """
+    report = ingest_archives(spark, archives, lake).transform(checkpointed)
+    files = L.staged_files(report.where("status = 'staged'").select(
+        F.col("parquet_key").alias("object_name"), F.current_timestamp().alias("last_modified"), F.lit(0).alias("size")).distinct())
+    files = files.where(F.col("entity").isin(*entities)).transform(checkpointed)
+    ledger = f"{lake}/config/ingest_ledger"
+    if not table_exists(spark, ledger):
+        append_table(spark.createDataFrame([], "file_path string, ingested_at timestamp"), ledger)
+    staged = staged_archive_rows(spark, files, lake, entities)
+    if staged:
+        load_bronze(spark, files, ledger, staged, lake)
+        bronze = {e: read_or_empty(spark, f"{lake}/bronze/{e}", ", ".join(f"`{c}` string" for c in df.columns)) for e, df in staged.items()}
+        refresh_analysis(spark, bronze, spark.read.parquet(ledger), f"{lake}/config/run_marks", lake, tuple(staged))
+    return report
+
+
+def archives_to_analysis(spark: SparkSession, base: str, lake: str | None = None) -> DataFrame:
+    """Load all downloaded archives into an empty lake; returns the crashes of its typed accident table."""
+    lake, spec = lake or fresh_dir(spark, "archives"), table_spec("accident")
+    load_archives(spark, read_table(spark, base, "crash_archives"), lake)
+    return read_or_empty(spark, f"{lake}/analysis/{spec.table}", spec.ddl()).select(
+        "source_year", "state", "state_name", "st_case", "county", "county_name", "month", "year", "fatals", "tway_id")
+
+
 def yearly_refresh(spark: SparkSession, base: str, lake: str) -> DataFrame:
     """Run the five yearly steps in order against the lake; one report row per item of each step."""
-    ingest = ingest_archives(spark, read_table(spark, base, "crash_archives"), lake).select(
+    ledger_path, marks = f"{lake}/config/ingest_ledger", f"{lake}/config/run_marks"
+    if not table_exists(spark, ledger_path):
+        append_table(read_table(spark, base, "ingest_ledger"), ledger_path)
+    if not table_exists(spark, marks):
+        append_table(read_table(spark, base, "run_marks").select("id", "last_run", F.lit(0).cast("long").alias("seq")), marks)
+    ingest = load_archives(spark, read_table(spark, base, "crash_archives"), lake).select(
         F.lit("ingest").alias("step"), F.coalesce("parquet_key", "url").alias("item"), "status",
-        F.coalesce("n_rows", F.lit(0)).alias("n")).transform(checkpointed)
+        F.coalesce("n_rows", F.lit(0)).alias("n"))
 
     rows = law_rows(*law_inputs(spark, base))
     snaps = store_snapshots(spark, rows, f"{lake}/parquet/laws")
     scrape = snaps.groupBy("snapshot").count().select(F.lit("scrape").alias("step"), F.col("snapshot").alias("item"),
                                                       F.lit("written").alias("status"), F.col("count").alias("n"))
 
-    ledger_path = f"{lake}/config/ingest_ledger"
-    if not table_exists(spark, ledger_path):
-        append_table(read_table(spark, base, "ingest_ledger"), ledger_path)
     catalog = L.staged_files(read_table(spark, base, "file_listing"))
     bronze = load_bronze(spark, catalog, ledger_path, staged_tables(spark, base), lake).select(
         F.lit("bronze").alias("step"), F.col("file_path").alias("item"), "status", F.col("n_rows").alias("n"))
 
     laws = load_latest_snapshot(spark, f"{lake}/parquet/laws", lake)
 
-    marks = f"{lake}/config/run_marks"
-    if not table_exists(spark, marks):
-        append_table(read_table(spark, base, "run_marks").select("id", "last_run", F.lit(0).cast("long").alias("seq")), marks)
     refresh = refresh_analysis(spark, staged_inputs(spark, base), spark.read.parquet(ledger_path), marks, lake).select(
         F.lit("refresh").alias("step"), F.col("entity").alias("item"), "status", F.col("rows_appended").alias("n"))
     return ingest.unionByName(scrape).unionByName(bronze).unionByName(laws).unionByName(refresh)

@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-VIEWS = ("crash_rows", "vehicle_rows", "person_rows", "crash_event_rows", "distract_rows", "drug_test_rows",
+VIEWS = ("crash_rows", "vehicle_rows", "person_rows", "crash_event_rows", "distract_rows", "drug_test_rows", "further_rows",
          "file_listing", "ingest_ledger", "run_marks", "law_pages", "robots_files", "crash_archives")
 
 

@@ -66,7 +66,9 @@ def test_bronze_second_run_is_empty_and_keeps_history(spark, sf):
     first = bronze.load_bronze(spark, cat, ledger, staged, lake)
     rows_before = spark.read.parquet(f"{lake}/bronze/crash_rows").count()
     assert first.count() > 0
-    assert bronze.load_bronze(spark, cat, ledger, staged, lake).count() == 0
+    again = bronze.load_bronze(spark, cat, ledger, staged, lake)
+    assert again.where("status != 'failed'").count() == 0
+    assert again.count() == first.where("status = 'failed'").count()
     assert spark.read.parquet(f"{lake}/bronze/crash_rows").count() == rows_before
     years = {r.source_year for r in spark.read.parquet(f"{lake}/bronze/crash_rows").select("source_year").distinct().collect()}
     assert len(years) >= 2
