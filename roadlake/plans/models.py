@@ -124,7 +124,7 @@ def fatal_injury_model(spark: SparkSession, base: str, train_last: int = 2020, s
     """Probability that a crash-involved person dies, learned on earlier years and scored on later ones."""
     f = person_features(read_table(spark, base, "person_rows"))
     f = f.select("*", *[F.col(c).isNull().cast("double").alias(f"{c}_m") for c in ("age_n", "mod_year_n", "alc_res_n")])
-    f = f.withColumn("label", (F.col("inj_sev") == 4).cast("double"))
+    f = f.withColumn("label", (F.col("inj_sev") == 4).cast("double")).transform(checkpointed)  # each fitting stage reads it
     train = f.where(F.col("inj_sev").isNotNull() & F.col("year").between(2008, train_last))
     model = fatality_pipeline().fit(train)
     score = f.where(F.col("year").between(score_first, score_last))

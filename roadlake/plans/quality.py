@@ -93,16 +93,25 @@ def quarantine_bad_rows(spark: SparkSession, base: str, lake: str | None = None)
 
 
 def duplicate_rows_report(spark: SparkSession, base: str) -> DataFrame:
-    """Files of the staged tables holding exactly repeated rows (NULL equal to NULL), with counts."""
+    """Files of the staged tables holding exactly repeated rows (NULL equal to NULL), with counts.
+
+    Rows are counted by a hash first; only those whose hash occurs again in
+    their file are then compared column by column, so few whole rows are shuffled.
+    """
     out = []
     for t in STAGED:
         df = read_table(spark, base, t)
-        per_row = df.groupBy(*[_q(c) for c in df.columns]).count()
-        per_file = per_row.groupBy("source_file").agg(F.sum("count").cast("bigint").alias("rows"),
-                                                      F.count(F.lit(1)).alias("distinct_rows"))
-        out.append(per_file.select(F.lit(t).alias("table_name"), "source_file", "rows", "distinct_rows",
-                                   (F.col("rows") - F.col("distinct_rows")).alias("repeated")))
-    return _union(out).where(F.col("repeated") > 0)
+        hashed = df.withColumn("_hash", F.xxhash64(*[_q(c) for c in df.columns]))
+        hashes = hashed.groupBy("source_file", "_hash").count()
+        per_file = hashes.groupBy("source_file").agg(F.sum("count").cast("bigint").alias("rows"))
+        again = hashes.where("count > 1").select(F.col("source_file").alias("_file"), F.col("_hash").alias("_again"))
+        suspects = hashed.join(again, F.col("source_file").eqNullSafe(F.col("_file")) & (F.col("_hash") == F.col("_again")), "left_semi")
+        repeated = (suspects.groupBy(*[_q(c) for c in df.columns]).count().groupBy(F.col("source_file").alias("_file"))
+                    .agg(F.sum(F.col("count") - 1).cast("bigint").alias("repeated")).where("repeated > 0"))
+        both = per_file.join(repeated, F.col("source_file").eqNullSafe(F.col("_file")))
+        out.append(both.select(F.lit(t).alias("table_name"), "source_file", "rows", (F.col("rows") - F.col("repeated")).alias("distinct_rows"),
+                               "repeated"))
+    return _union(out)
 
 
 def revised_case_diff(spark: SparkSession, base: str) -> DataFrame:

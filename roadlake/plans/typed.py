@@ -36,12 +36,17 @@ def new_typed_rows(spark: SparkSession, raw: DataFrame, spec: TableSpec, table_p
     """Typed rows of ``raw`` whose match key is not yet in the table at ``table_path``.
 
     A table not written yet holds no key, so the first load appends every row
-    without the anti join and the shuffle of wide rows it would need.
+    without the anti join and the shuffle of wide rows it would need. Of a table
+    stored by year, only the years that occur in ``raw`` are read.
     """
     rows = typed_rows(raw, spec)
     if not table_exists(spark, table_path):
         return rows
-    return insert_new_keys(rows, spark.read.parquet(table_path), spec.match_key)
+    target = spark.read.parquet(table_path)
+    if spec.year_scoped:
+        years = [r[0] for r in rows.select("source_year").distinct().collect()]
+        target = target.where(F.col("source_year").isin(years) | F.col("source_year").isNull())
+    return insert_new_keys(rows, target, spec.match_key)
 
 
 def refresh_entity(spark: SparkSession, raw: DataFrame, spec: TableSpec, table_path: str) -> int:
@@ -56,7 +61,7 @@ def refresh_entity(spark: SparkSession, raw: DataFrame, spec: TableSpec, table_p
     before = spark.read.parquet(table_path).count() if table_exists(spark, table_path) else 0
     new = new_typed_rows(spark, raw, spec, table_path)
     if spec.year_scoped:
-        append_table(new, table_path, ["source_year"])
+        append_table(new.hint("rebalance", F.col("source_year")), table_path, ["source_year"])
     else:
         append_table(new, table_path)
     after = spark.read.parquet(table_path).count() if table_exists(spark, table_path) else 0

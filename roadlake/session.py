@@ -59,6 +59,17 @@ def checkpointed(df):
     return df.checkpoint(eager=True)
 
 
+def stored(df):
+    """``df`` written to a table of its own in the work folder and read again.
+
+    Unlike a checkpoint, the result has its true size in the optimizer's eyes, so a small one
+    is broadcast to a large table and never the other way round.
+    """
+    path = fresh_dir(df.sparkSession, "stored")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the work root for one run of a job."""
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"

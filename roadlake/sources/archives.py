@@ -3,14 +3,15 @@
 An archive is one row (url, year, scope, status, content). Unzipping and CSV
 parsing are per-archive Python work on executors (``mapInPandas``), so
 archives are spread over tasks; only file names and counts reach the driver.
-Files are written through ``pyarrow.fs``, which accepts local paths and
-Hadoop-compatible URIs alike.
+Files are written through ``pyarrow.fs``: to local paths, HDFS, S3, Google
+Cloud Storage and Azure (``abfs``).
 """
 
 from __future__ import annotations
 
 import csv
 import io
+import re
 import uuid
 import zipfile
 import zlib
@@ -45,7 +46,7 @@ def archive_manifest(periods: DataFrame, template: str) -> DataFrame:
     return periods.select(F.col("year").cast("int").alias("year"), scope.alias("scope"), url.alias("url"))
 
 
-def _members_of(url, year, scope, status, content) -> Iterator[tuple]:
+def _members_of(url, year, scope, status, content, unpack: bool) -> Iterator[tuple]:
     if status != 200 or content is None:
         yield (url, year, scope, "not_found", None, None, None)
         return
@@ -60,7 +61,7 @@ def _members_of(url, year, scope, status, content) -> Iterator[tuple]:
         if info.is_dir() or info.file_size <= 0:
             continue
         try:
-            data = zf.read(info)
+            data = zf.read(info) if unpack else None
         except (zipfile.BadZipFile, zlib.error, RuntimeError, NotImplementedError, EOFError, OSError):
             data = None  # damaged, encrypted or packed in an unknown way
         found = True
@@ -69,18 +70,12 @@ def _members_of(url, year, scope, status, content) -> Iterator[tuple]:
         yield (url, year, scope, "empty", None, None, None)
 
 
-def _explode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    cols = ["url", "year", "scope", "archive_status", "member", "size", "content"]
-    for b in batches:
-        for r in b.itertuples(index=False):
-            for member in _members_of(r.url, r.year, r.scope, r.status, r.content):  # one at a time, as they can be large
-                yield pd.DataFrame([member], columns=cols)
-
-
-def zip_members(archives: DataFrame) -> DataFrame:
+def zip_members(archives: DataFrame, unpack: bool = True) -> DataFrame:
     """Non-empty, non-folder members of each archive, any extension, with their bytes.
 
-    A member that can't be read keeps its row, with NULL content.
+    A member that can't be read keeps its row, with NULL content. Without
+    ``unpack`` names and sizes come from the ZIP directory alone, and no row
+    has content.
 
     An archive that gives no member yields one row with NULL member and an
     archive_status of 'not_found' (no content), 'unreadable' (not a ZIP) or
@@ -88,7 +83,15 @@ def zip_members(archives: DataFrame) -> DataFrame:
     """
     src = archives.select("url", F.col("year").cast("int").alias("year"), normalise_scope("scope").alias("scope"),
                           F.col("status").cast("int").alias("status"), "content")
-    return src.mapInPandas(_explode, MEMBER_SCHEMA)
+
+    def explode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        cols = ["url", "year", "scope", "archive_status", "member", "size", "content"]
+        for b in batches:
+            for r in b.itertuples(index=False):
+                for member in _members_of(*r, unpack):  # one at a time, as they can be large
+                    yield pd.DataFrame([member], columns=cols)
+
+    return src.mapInPandas(explode, MEMBER_SCHEMA)
 
 
 def is_csv(member: F.Column) -> F.Column:
@@ -160,9 +163,14 @@ def csv_cells(records: DataFrame) -> DataFrame:
 
 
 def _fs(root: str):
+    """The file system of ``root`` and the path in it; Hadoop's names for S3 are understood."""
+    import pyarrow as pa
     import pyarrow.fs as pafs
 
-    return pafs.FileSystem.from_uri(root)
+    try:
+        return pafs.FileSystem.from_uri(re.sub(r"^s3[an]://", "s3://", root))
+    except pa.ArrowInvalid as e:
+        raise ValueError(f"Files can't be written to {root}: use a local path or an hdfs, s3a, gs or abfs URI") from e
 
 
 def _write_bytes(fs, path: str, data: bytes) -> None:

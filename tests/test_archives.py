@@ -5,6 +5,7 @@ import os
 import zipfile
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from roadlake.plans import archives as P
@@ -122,3 +123,33 @@ def test_damaged_members_and_long_fields(spark, tmp_path):
     df = spark.createDataFrame([("u", 2020, "National", 200, bytearray(content))], "url string, year int, scope string, status int, content binary")
     got = {r.member: (r.status, r.n_rows) for r in P.ingest_archives(spark, df, str(tmp_path)).collect()}
     assert got == {"bad.csv": ("unreadable", 0), "long.csv": ("staged", 1)}
+
+
+def test_half_written_year_is_done_again_and_a_finished_one_is_not(spark, tmp_path):
+    """The archives and the listing are made up: 2020 was listed by a run that stopped, 2021 by one that ended."""
+    data = zip_bytes([("accident.csv", b"ST_CASE\n1\n")])
+    rows = [(f"u{y}", y, "National", 200, bytearray(data)) for y in (2020, 2021, 2022)]
+    base, lake = str(tmp_path / "tables"), str(tmp_path / "lake")
+    spark.createDataFrame(rows, "url string, year int, scope string, status int, content binary").write.parquet(f"{base}/crash_archives.parquet")
+    listed = spark.createDataFrame([(f"parquet/crash/{y}/National/accident.parquet",) for y in (2020, 2021)], "object_name string")
+    listed.write.parquet(f"{base}/file_listing.parquet")
+    spark.createDataFrame([(2020, False)], "year int, finished boolean").write.parquet(f"{lake}/config/archive_years")
+
+    def run():
+        return sorted((r.year, r.outcome) for r in P.resume_archive_ingest(spark, base, 2020, 2023, lake).collect())
+
+    assert run() == [(2020, "staged"), (2022, "staged"), (2023, "skipped")]
+    assert run() == [(2023, "skipped")]
+
+
+def test_listing_members_reads_no_content(spark):
+    listed = A.zip_members(archives_df(spark), unpack=False).collect()
+    unpacked = A.zip_members(archives_df(spark)).collect()
+    assert [r[:-1] for r in listed] == [r[:-1] for r in unpacked]
+    assert all(r.content is None for r in listed)
+
+
+def test_unknown_storage_is_refused_clearly():
+    assert A._fs("/tmp/x")[1] == "/tmp/x"
+    with pytest.raises(ValueError, match="can't be written to dbfs"):
+        A._fs("dbfs:/lake")
