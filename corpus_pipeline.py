@@ -18,7 +18,7 @@ from roadlake.session import fresh_dir
 def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that a classifier learned from all labels calls toxic."""
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
-    return toxicity.drop_toxic(docs, toxicity.fit(docs.select("doc_id", "text").join(labels, "doc_id")))
+    return toxicity.drop_toxic(docs, toxicity.fit(toxicity.labelled(docs, labels)))
 
 
 def in_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
