@@ -1,14 +1,18 @@
-"""A word-pair language model with interpolated modified Kneser-Ney smoothing.
+"""A language model of groups of successive words with interpolated modified Kneser-Ney smoothing.
 
-Spark counts the pairs: each task counts its own texts, and the counts meet in shards by hash. A
-shard becomes a file of sorted 64-bit hashes and one of counts, in the session's shared folder.
-Workers map these files into memory to score texts, and read only the pages they touch.
+Spark counts the longest groups: each task counts its own texts, and the counts meet in shards by
+hash. Every shard tells those of the next shorter groups how often and after how many words these
+occur, and what follows them. A shard becomes files of sorted 64-bit hashes and of their counts, in the
+session's shared folder. Workers map these files into memory to score texts, and read only the pages
+they touch.
 """
 
 from __future__ import annotations
 
 import os
+import pickle
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,33 +30,42 @@ BEGIN, END = np.uint64(0x1B873593CC9E0000), np.uint64(0x85EBCA6BC2B20000)
 KEPT_BITS = np.uint64(0xFFFFFFFFFFFF0000)
 #: Words that a task counts before it hands counts on.
 TASK_WORDS = 6_000_000
-#: Of each word: its tokens, the words before it, the tokens after it, and the pairs it begins that
-#: were seen once, twice, three times, four times, and at all.
-FIELDS = ("count", "before", "after", "once", "twice", "thrice", "four", "pairs")
+#: Of all groups of one length: how many were seen once, twice, three times, four times and at all, and the sums of ``seen`` and ``tokens``.
+TOTALS = ("once", "twice", "thrice", "four", "distinct", "seen", "tokens")
+#: Rows on their way to a shard: groups with their counts, what follows groups, and totals of longer groups.
+PARTS = "shard int, groups binary, followers binary, totals binary"
 
 
-def tokens_of(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each token's hash and that of the one before it, and where each text begins, with the end."""
+def tokens_of(texts: list[str], order: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each token's hash with those of the ``order`` - 1 tokens before it, the nearest first, and where each text begins, with the end."""
     words, firsts = word_hashes(texts)
     words &= KEPT_BITS
     begins = firsts + np.arange(len(firsts))
     tokens = np.full(len(words) + len(texts), END, dtype=np.uint64)
     tokens[np.arange(len(words)) + np.repeat(np.arange(len(texts)), np.diff(firsts))] = words
-    earlier = np.append(BEGIN, tokens[:-1])
-    earlier[begins[:-1]] = BEGIN
-    return tokens, earlier, begins
+    place = np.arange(len(tokens)) - np.repeat(begins[:-1], np.diff(begins))
+    return np.stack([np.where(place >= k, np.roll(tokens, k), BEGIN) for k in range(order)]), begins
 
 
-def pair_hashes(earlier: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    return scramble(earlier * np.uint64(0x9E3779B97F4A7C15) + tokens)
+def group_hashes(words: np.ndarray) -> np.ndarray:
+    """One hash for each column of ``words``."""
+    total = np.zeros(words.shape[1], dtype=np.uint64)
+    for row in words:
+        total = total * np.uint64(0x9E3779B97F4A7C15) + row
+    return scramble(total)
 
 
-def summed(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys in order, with the sums of their rows of values."""
-    order = np.argsort(keys)
-    keys = keys[order]
-    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.empty(0, dtype=int)
-    return keys[first], np.add.reduceat(values[order], first, axis=0) if len(keys) else values
+def runs(keys: np.ndarray) -> np.ndarray:
+    """Where each distinct key begins in sorted keys."""
+    return np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
+
+
+def summed(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct keys in order, the sums of their columns of values, and where each key stood first."""
+    order = np.argsort(keys, kind="stable")
+    first = runs(keys[order])
+    sums = np.add.reduceat(values[:, order], first, axis=1) if len(keys) else values
+    return keys[order][first], sums, order[first]
 
 
 def planes(values: np.ndarray) -> bytes:
@@ -70,90 +83,118 @@ def shard_edges(keys: np.ndarray, bits: int) -> np.ndarray:
     return np.searchsorted(keys >> np.uint64(64 - bits), np.arange((1 << bits) + 1, dtype=np.uint64))
 
 
+def smallest(numbers: np.ndarray) -> np.ndarray:
+    """The same numbers, none negative, in the smallest type that holds them all."""
+    return numbers.astype(np.min_scalar_type(numbers.max())) if numbers.size else numbers
+
+
+def packed(*arrays: np.ndarray) -> bytes:
+    small = [smallest(a) for a in arrays]
+    return zlib.compress(pickle.dumps([(a.dtype.str, a.shape, planes(a.reshape(-1))) for a in small]), 1)
+
+
+def unpacked(data: bytes) -> list[np.ndarray]:
+    return [from_planes(x, np.dtype(kind)).reshape(shape) for kind, shape, x in pickle.loads(zlib.decompress(data))]
+
+
 def save(folder: str, name: str, array: np.ndarray) -> None:
     """Write an array; a repeated task replaces the file by an equal one."""
     part = f"{folder}/.{name}-{uuid.uuid4().hex}"
-    array.tofile(part)
-    os.replace(part, f"{folder}/{name}")
-
-
-def count_pairs(texts: DataFrame, bits: int) -> DataFrame:
-    """The pairs of words in ``texts`` as rows of ``shard``, ``earlier``, ``word`` and ``count``: arrays as bytes.
+    with open(part, "wb") as f:
+        np.save(f, array)
+    os.replace(part, f"{folder}/{name}.npy")
+
+
+def dealt(bits: int, groups: tuple[np.ndarray, ...], followers: tuple[np.ndarray, ...], totals: bytes = b"") -> dict:
+    """Rows of ``PARTS``: groups as sorted keys, words and counts, followers as sorted keys and counts."""
+    keys, words, counts = groups
+    rows = []
+    ends, others = shard_edges(keys, bits), shard_edges(followers[0], bits)
+    for shard in range(1 << bits):
+        own, after = slice(*ends[shard:shard + 2]), slice(*others[shard:shard + 2])
+        if own.start < own.stop or after.start < after.stop:
+            distinct, which = np.unique(words[:, own], return_inverse=True)
+            which = smallest(which.reshape(len(words), -1))
+            order = np.argsort(which[-1], kind="stable")  # equal words side by side compress well
+            rows.append((shard, packed(distinct, which[:, order], counts[:, own][:, order]),
+                         packed(followers[0][after], followers[1][:, after]), b"" if rows else totals))
+    return dict(zip(("shard", "groups", "followers", "totals"), zip(*rows)))
+
+
+def count_groups(texts: DataFrame, order: int, bits: int) -> DataFrame:
+    """The groups of ``order`` words in ``texts`` as rows of ``PARTS``; a shard's rows come from many tasks and may repeat groups."""
+    nothing = np.empty(0, dtype=np.uint64), np.empty((4, 0), dtype=np.int64)
 
-    A shard's rows come from many tasks and may repeat pairs.
-    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        waiting: list[tuple[np.ndarray, np.ndarray]] = []
+        waiting: list[np.ndarray] = []
 
         def counted() -> dict:
-            tokens, earlier = (np.concatenate(x) for x in zip(*waiting))
+            words = np.concatenate(waiting, axis=1)
             waiting.clear()
-            keys = pair_hashes(earlier, tokens)
-            order = np.argsort(keys)
-            sorted_keys = keys[order]
-            first = np.flatnonzero(np.append(True, sorted_keys[1:] != sorted_keys[:-1]))
-            counts, at = np.diff(np.append(first, len(keys))), order[first]
-            edges, out = shard_edges(sorted_keys[first], bits), []
-            for shard, (a, b) in enumerate(zip(edges[:-1], edges[1:])):
-                own = np.argsort(earlier[at[a:b]])
-                parts = earlier[at[a:b]][own], tokens[at[a:b]][own], counts[a:b][own].astype(np.uint32)
-                if b > a:
-                    out.append((shard, *map(planes, parts)))
-            return dict(zip(("shard", "earlier", "word", "count"), zip(*out)))
+            keys = group_hashes(words)
+            place = np.argsort(keys)
+            keys = keys[place]
+            first = runs(keys)
+            counts = np.diff(np.append(first, len(keys)))
+            return dealt(bits, (keys[first], words[:, place[first]], np.stack([counts, np.ones_like(counts)])), nothing)
 
         for batch in batches:
             texts = texts_of(batch)
             for a, b in slices(texts):
-                waiting.append(tokens_of(texts[a:b])[:2])
-                if sum(len(w[0]) for w in waiting) >= TASK_WORDS:
+                waiting.append(tokens_of(texts[a:b], order)[0])
+                if sum(w.shape[1] for w in waiting) >= TASK_WORDS:
                     yield counted()
         if waiting:
             yield counted()
 
-    return map_partitions(texts.select("text"), run, "shard int, earlier binary, word binary, count binary")
+    return map_partitions(texts.select("text"), run, PARTS)
 
 
-def store_pairs(counts: DataFrame, folder: str, bits: int) -> DataFrame:
-    """Write each shard's pairs and counts to ``folder``; returns what the shard knows of words, in shards of their own."""
-    def run(shard: pa.Table) -> pa.Table:
-        earlier, words = (np.concatenate([from_planes(x, np.uint64) for x in shard[c].to_pylist()]) for c in ("earlier", "word"))
-        times = np.concatenate([from_planes(x, np.uint32) for x in shard["count"].to_pylist()]).astype(np.int64)
-        keys = pair_hashes(earlier, words)
-        order = np.argsort(keys)
-        first = np.flatnonzero(np.append(True, np.diff(keys[order]) != 0))
-        times, keys = np.add.reduceat(times[order], first), keys[order][first]
-        earlier, words = earlier[order][first], words[order][first]
-        number = shard["shard"][0].as_py()
-        save(folder, f"pairs-{number}", keys)
-        save(folder, f"times-{number}", times.astype(np.float32))
-        sums = np.zeros((2 * len(times), len(FIELDS)), dtype=np.float32)
-        ends, begins = sums[:len(times)], sums[len(times):]
-        ends[:, 0], ends[:, 1], begins[:, 2], begins[:, 7] = times, 1, times, 1
-        for k in (1, 2, 3, 4):
-            begins[:, k + 2] = times == k
-        distinct, sums = summed(np.concatenate([words, earlier]), sums)
-        edges = shard_edges(distinct, bits)
-        rows = [(k, planes(distinct[a:b]), sums[a:b].astype(np.float64).T.tobytes())
-                for k, (a, b) in enumerate(zip(edges[:-1], edges[1:])) if b > a]
-        return pa.table({"shard": pa.array([r[0] for r in rows], pa.int32()), "word": [r[1] for r in rows], "sums": [r[2] for r in rows]})
-
-    return counts.groupBy("shard").applyInArrow(run, "shard int, word binary, sums binary")
-
-
-def store_words(parts: DataFrame, folder: str) -> DataFrame:
-    """Write each shard's words with their sums to ``folder``; returns totals and counts of counts per shard."""
+def columns_of(size: int, order: int) -> list[str]:
+    """What is stored of groups of ``size`` words.
+
+    ``tokens``: how often they occur; ``seen``: the same for the longest groups and those that begin a
+    text, for others how many words came before them; of the groups one word longer that they begin: the sum
+    of ``seen`` (``follow``), and how many were seen once, twice and more often.
+    """
+    return ["seen", *["tokens"] * (size == 1), *["follow", "once", "twice", "more"] * (size < order)]
+
+
+def store_groups(parts: DataFrame, folder: str, size: int, order: int, bits: int) -> DataFrame:
+    """Write each shard's groups of ``size`` words to ``folder``; returns what they tell of shorter ones, as rows of ``PARTS``."""
     def run(shard: pa.Table) -> pa.Table:
-        words = np.concatenate([from_planes(x, np.uint64) for x in shard["word"].to_pylist()])
-        sums = np.concatenate([np.frombuffer(x).reshape(len(FIELDS), -1).T for x in shard["sums"].to_pylist()])
-        words, sums = summed(words, sums)
         number = shard["shard"][0].as_py()
-        save(folder, f"words-{number}", words)
-        save(folder, f"sums-{number}", sums.astype(np.float32))
-        totals = sums.sum(axis=0)
-        before = [float((sums[:, 1] == k).sum()) for k in (1, 2, 3, 4)]
-        return pa.table({"totals": [[*totals.tolist(), float((sums[:, 0] > 0).sum()), *before]]})
-
-    return parts.groupBy("shard").applyInArrow(run, "totals array<double>")
+        groups = [unpacked(x) for x in shard["groups"].to_pylist()]
+        words = np.concatenate([distinct[which] for distinct, which, _ in groups], axis=1).astype(np.uint64)
+        counts = np.concatenate([c for *_, c in groups], axis=1).astype(np.int64)
+        after, following = (np.concatenate(x, axis=-1) for x in zip(*(unpacked(x) for x in shard["followers"].to_pylist())))
+        values = np.zeros((6, words.shape[1] + len(after)), dtype=np.int64)
+        values[:2, :words.shape[1]], values[2:, words.shape[1]:] = counts, following
+        keys, values, at = summed(np.concatenate([group_hashes(words), after.astype(np.uint64)]), values)
+        real = at < words.shape[1]  # the beginning of a text is followed by words, but is none
+        words = np.append(words, np.full((size, 1), BEGIN), axis=1)[:, np.where(real, at, -1)]
+        tokens, before = values[:2]
+        seen = tokens if size == order else np.where(words[-1] == BEGIN, tokens, before)
+        whole = words[-2] != BEGIN if size > 1 else np.ones(len(keys), dtype=bool)  # others reach over the beginning of a text
+        table = dict(zip(("tokens", "seen", "follow", "once", "twice", "more"), (tokens, seen, *values[2:])))
+        table = np.stack([table[c][whole] for c in columns_of(size, order)])
+        _, first, which = np.unique(group_hashes(table.view(np.uint64)), return_index=True, return_inverse=True)
+        save(folder, f"keys-{size}-{number}", keys[whole])
+        save(folder, f"rows-{size}-{number}", smallest(which))
+        save(folder, f"values-{size}-{number}", table[:, first])
+        totals = sum((np.frombuffer(x, dtype=np.int64).reshape(order, -1) for x in shard["totals"].to_pylist() if x),
+                     np.zeros((order, len(TOTALS)), dtype=np.int64))
+        own = seen[whole]
+        totals[size - 1] += [*((own == k).sum() for k in (1, 2, 3, 4)), (own > 0).sum(), own.sum(), tokens[whole].sum()]
+        if size == 1:
+            return pa.table({"totals": [totals.reshape(-1).tolist()]})
+        shorter, sums, at = summed(group_hashes(words[:-1]), np.stack([tokens, np.ones_like(tokens)]))
+        seen = seen[whole]
+        following = summed(group_hashes(words[1:, whole]), np.stack([seen, seen == 1, seen == 2, seen > 2]).astype(np.int64))
+        rows = dealt(bits, (shorter, words[:-1, at], sums), following[:2], totals.tobytes())
+        return pa.table({"shard": pa.array(rows["shard"], pa.int32())} | {c: pa.array(rows[c], pa.binary()) for c in ("groups", "followers", "totals")})
+
+    return parts.groupBy("shard").applyInArrow(run, PARTS if size > 1 else "totals array<long>")
 
 
 def discounts(counts: list[float]) -> np.ndarray:
@@ -165,11 +206,12 @@ def discounts(counts: list[float]) -> np.ndarray:
     return np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], [0, 0.1, 0.1, 0.1], [0, 0.95, 1.9, 2.9])
 
 
-def fit(texts: DataFrame, shard_bytes: int = 8 << 20) -> dict:
+def fit(texts: DataFrame, order: int = 3, shard_bytes: int = 8 << 20) -> dict:
     """Count all of ``texts`` (``text``; null: empty) and store the model; returns its place and totals.
 
-    The session's ``spark.checkpoint.dir`` must be a folder that all machines mount, since files are
-    mapped into memory from there. ``shard_bytes`` of text make one shard, which one task can merge.
+    A word's probability depends on the ``order`` - 1 words before it. The session's ``spark.checkpoint.dir``
+    must be a folder that all machines mount, since files are mapped into memory from there.
+    ``shard_bytes`` of text make one shard, which one task can merge.
     """
     spark = texts.sparkSession
     place = fresh_dir(spark, "word-model")
@@ -179,50 +221,49 @@ def fit(texts: DataFrame, shard_bytes: int = 8 << 20) -> dict:
     os.makedirs(folder)
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = max(3, int(np.ceil(np.log2(size / shard_bytes + 1))))
-    totals = store_words(store_pairs(count_pairs(texts, bits), folder, bits), folder)
-    width = len(FIELDS) + 5
-    sums = totals.agg(*(F.sum(F.get("totals", F.lit(i))) for i in range(width))).first()
-    sums = dict(zip((*FIELDS, "words", "b1", "b2", "b3", "b4"), (s or 0.0 for s in sums)))
-    return {"folder": folder, "bits": bits, "sums": sums,
-            "pair_discounts": discounts([sums[k] for k in ("once", "twice", "thrice", "four")]),
-            "word_discounts": discounts([sums[k] for k in ("b1", "b2", "b3", "b4")])}
-
-
-def look_up(model: dict, state: dict, names: tuple[str, str], width: int, keys: np.ndarray) -> np.ndarray:
-    """The values stored for sorted keys, zeros for keys that are not there."""
-    out = np.zeros((len(keys), width), dtype=np.float32)
+    parts = count_groups(texts, order, bits)
+    for length in range(order, 0, -1):
+        parts = store_groups(parts, folder, length, order, bits)
+    sums = parts.agg(*(F.sum(F.get("totals", F.lit(i))) for i in range(order * len(TOTALS)))).first()
+    totals = [dict(zip(TOTALS, (s or 0 for s in sums[i:i + len(TOTALS)]))) for i in range(0, len(sums), len(TOTALS))]
+    return {"folder": folder, "bits": bits, "order": order, "totals": totals,
+            "discounts": [discounts([t[k] for k in ("once", "twice", "thrice", "four")]) for t in totals]}
+
+
+def look_up(model: dict, state: dict, words: np.ndarray) -> dict[str, np.ndarray]:
+    """What is stored of the groups in the columns of ``words``, by ``columns_of``; zeros for groups that are not there."""
+    size = len(words)
+    keys, which = np.unique(group_hashes(words), return_inverse=True)
+    names = columns_of(size, model["order"])
+    out = np.zeros((len(names), len(keys)), dtype=np.int64)
     edges = shard_edges(keys, model["bits"])
     for shard in np.flatnonzero(np.diff(edges)):
-        if (names[0], shard) not in state:
-            paths = [f"{model['folder']}/{n}-{shard}" for n in names]
-            there = os.path.exists(paths[0])
-            state[names[0], shard] = there and (np.memmap(paths[0], np.uint64, "r"), np.memmap(paths[1], np.float32, "r").reshape(-1, width))
-        if state[names[0], shard]:
-            stored, values = state[names[0], shard]
+        if (size, shard) not in state:
+            paths = [f"{model['folder']}/{n}-{size}-{shard}.npy" for n in ("keys", "rows", "values")]
+            there = os.path.exists(paths[2]) and np.load(paths[2])
+            state[size, shard] = there is not False and there.size and (*(np.load(p, mmap_mode="r") for p in paths[:2]), there)
+        if state[size, shard]:
+            stored, rows, values = state[size, shard]
             own = slice(edges[shard], edges[shard + 1])
             at = np.minimum(np.searchsorted(stored, keys[own]), len(stored) - 1)
-            out[own] = np.where((stored[at] == keys[own])[:, None], values[at], 0)
-    return out
-
-
-def token_scores(model: dict, state: dict, tokens: np.ndarray, earlier: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The probability of each token after the one before it, and the token's count in training."""
-    totals, size = model["sums"], len(tokens)
-    distinct, which = np.unique(np.concatenate([tokens, earlier]), return_inverse=True)
-    sums = look_up(model, state, ("words", "sums"), len(FIELDS), distinct).astype(np.float64)
-    pairs, pair = np.unique(pair_hashes(earlier, tokens), return_inverse=True)
-    times = look_up(model, state, ("pairs", "times"), 1, pairs)[:, 0].astype(np.float64)
-    taken = lambda counts, d: d[np.minimum(counts, 3).astype(int)]
+            out[:, own] = np.where(stored[at] == keys[own], values[:, rows[at]], 0)
+    return dict(zip(names, out[:, which]))
+
+
+def token_scores(model: dict, state: dict, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The probability of each token after those before it (columns of ``words``, the token first), and its count in training."""
+    single, taken = model["totals"][0], model["discounts"][0]
+    own = look_up(model, state, words[:1])
     # A word by itself: by how many words came before it, with the rest spread over all words and one unknown.
-    d = model["word_discounts"]
-    spread = (d[1] * totals["b1"] + d[2] * totals["b2"] + d[3] * (totals["words"] - totals["b1"] - totals["b2"])) / max(totals["pairs"], 1)
-    alone = (sums[:, 1] - taken(sums[:, 1], d)) / max(totals["pairs"], 1) + (spread if totals["pairs"] else 1) / (totals["words"] + 1)
-    d = model["pair_discounts"]
-    rest = d[1] * sums[:, 3] + d[2] * sums[:, 4] + d[3] * (sums[:, 7] - sums[:, 3] - sums[:, 4])
-    seen = np.maximum(sums[:, 2], 1)
-    left = np.where(sums[:, 2] > 0, rest / seen, 1)
-    word, before = which[:size], which[size:]
-    return (times - taken(times, d))[pair] / seen[before] + left[before] * alone[word], sums[word, 0]
+    rest = taken[1] * single["once"] + taken[2] * single["twice"] + taken[3] * (single["distinct"] - single["once"] - single["twice"])
+    chance = (own["seen"] - taken[np.minimum(own["seen"], 3)] + (rest if single["seen"] else 1) / (single["distinct"] + 1)) / max(single["seen"], 1)
+    for size in range(2, model["order"] + 1):
+        taken, before = model["discounts"][size - 1], look_up(model, state, words[1:size])
+        seen = look_up(model, state, words[:size])["seen"]
+        rest = taken[1] * before["once"] + taken[2] * before["twice"] + taken[3] * before["more"]
+        longer = (seen - taken[np.minimum(seen, 3)] + rest * chance) / np.maximum(before["follow"], 1)
+        chance = np.where((before["follow"] > 0) & (words[size - 2] != BEGIN), longer, chance)
+    return chance, own["tokens"]
 
 
 def score(docs: DataFrame, model: dict) -> DataFrame:
@@ -236,11 +277,11 @@ def score(docs: DataFrame, model: dict) -> DataFrame:
 
     def run(batch: pa.RecordBatch) -> dict:
         m, texts = shared.value, texts_of(batch)
-        n, words = m["sums"]["count"], m["sums"]["words"]
+        n, words = m["totals"][0]["tokens"], m["totals"][0]["distinct"]
         out: list[list] = [[], [], [], []]
         for a, b in slices(texts, 4 << 20):
-            tokens, earlier, begins = tokens_of(texts[a:b])
-            chance, counts = token_scores(m, m["state"], tokens, earlier)
+            tokens, begins = tokens_of(texts[a:b], m["order"])
+            chance, counts = token_scores(m, m["state"], tokens)
             add = lambda x: np.add.reduceat(x, begins[:-1]).tolist()
             for column, values in zip(out, (np.diff(begins).tolist(), add((counts > 0).astype(np.int64)),
                                             add(np.log10((counts + 1) / (n + words + 1))), add(np.log10(chance)))):
@@ -258,5 +299,5 @@ def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
     held_out = fold("doc_id", 7) == 2
     model = fit(docs.where(~held_out))
     return score(docs, model).select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
-                                     F.lit(int(model["sums"]["count"])).cast("long").alias("train_tokens"),
+                                     F.lit(model["totals"][0]["tokens"]).cast("long").alias("train_tokens"),
                                      "base_score", "score", "perplexity")

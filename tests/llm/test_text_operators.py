@@ -122,16 +122,28 @@ def test_families_split_over_tasks_lose_no_link(monkeypatch, spark):
 def test_word_model_probabilities_sum_to_one(spark, docs, empty):
     model = word_model.fit(docs)
     vocabulary = sorted({w for _, t, *_ in rows() for w in (t or "").lower().split() if w.isascii()})
-    tokens = [word_model.tokens_of([w])[0][0] for w in [*vocabulary, "über", "señal", "漢字", "unseen"]] + [word_model.END]
-    for before in ("the", "unseen"):
-        earlier = np.full(len(tokens), word_model.tokens_of([before])[0][0], dtype=np.uint64)
-        assert word_model.token_scores(model, {}, np.array(tokens), earlier)[0].sum() == pytest.approx(1, abs=1e-6)
+    hashed = lambda w: word_model.tokens_of([w], 1)[0][0, 0]
+    tokens = [hashed(w) for w in [*vocabulary, "über", "señal", "漢字", "unseen"]] + [word_model.END]
+    begin = word_model.BEGIN
+    for before in ((hashed("the"), hashed("of")), (hashed("of"), begin), (begin, begin), (hashed("the"), hashed("unseen")), (hashed("unseen"), begin)):
+        words = np.array([tokens, *([b] * len(tokens) for b in before)], dtype=np.uint64)
+        assert word_model.token_scores(model, {}, words)[0].sum() == pytest.approx(1, abs=1e-6)
     scored = word_model.score(docs, model).collect()
     assert len(scored) == len(rows()) and all(r.n_known == r.n_tokens for r in scored)
     assert sum(r.score for r in scored) > sum(r.base_score for r in scored)
     assert all(r.score == 0 for r in word_model.score(spark.createDataFrame([(1, "")], "doc_id long, text string"), word_model.fit(empty)).collect())
 
 
+def test_word_model_tells_words_apart_by_two_words_before(spark):
+    texts = ["red big apple", "old big stone"] * 20
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    asked = spark.createDataFrame([(1, "red big apple"), (2, "red big stone")], "doc_id long, text string")
+    right, wrong = (r.score for r in word_model.score(asked, word_model.fit(docs)).orderBy("doc_id").collect())
+    assert right > wrong + 0.5
+    right, wrong = (r.score for r in word_model.score(asked, word_model.fit(docs, order=2)).orderBy("doc_id").collect())
+    assert right == pytest.approx(wrong)
+
+
 def test_fingerprints_follow_edits(spark):
     rng = random.Random(2)
     text = " ".join(f"w{rng.randint(0, 9999)}" for _ in range(600))
