@@ -26,8 +26,6 @@ from roadlake.session import fresh_dir, local_path
 
 #: Stand-ins for the hashes of the beginning and the end of a text.
 BEGIN, END = np.uint64(0x1B873593CC9E0000), np.uint64(0x85EBCA6BC2B20000)
-#: Words are told apart by 48 bits; the zero bytes below them cost nothing once compressed.
-KEPT_BITS = np.uint64(0xFFFFFFFFFFFF0000)
 #: Words that a task counts before it hands counts on.
 TASK_WORDS = 6_000_000
 #: Of all groups of one length: how many were seen once, twice, three times, four times and at all, and the sums of ``seen`` and ``tokens``.
@@ -39,7 +37,6 @@ PARTS = "shard int, groups binary, followers binary, totals binary"
 def tokens_of(texts: list[str], order: int) -> tuple[np.ndarray, np.ndarray]:
     """Each token's hash with those of the ``order`` - 1 tokens before it, the nearest first, and where each text begins, with the end."""
     words, firsts = word_hashes(texts)
-    words &= KEPT_BITS
     begins = firsts + np.arange(len(firsts))
     tokens = np.full(len(words) + len(texts), END, dtype=np.uint64)
     tokens[np.arange(len(words)) + np.repeat(np.arange(len(texts)), np.diff(firsts))] = words

@@ -144,6 +144,18 @@ def test_word_model_tells_words_apart_by_two_words_before(spark):
     assert right == pytest.approx(wrong)
 
 
+def test_word_model_keeps_whole_hashes_and_large_counts(spark, tmp_path):
+    words = np.unique(word_model.tokens_of([f"w{i}" for i in range(50)], 1)[0])
+    assert len(np.unique(words & np.uint64(0xFFFF))) > 40
+    keys, counts = word_model.group_hashes(words[None]), np.full((2, len(words)), 2 ** 24 + 1)
+    order, none = np.argsort(keys), (keys[:0], np.empty((4, 0), dtype=np.int64))
+    rows = word_model.dealt(3, (keys[order], words[None, order], counts), none)
+    parts = spark.createDataFrame(list(zip(*rows.values())), word_model.PARTS)
+    word_model.store_groups(parts, str(tmp_path), 1, 1, 3).collect()
+    found = word_model.look_up({"folder": str(tmp_path), "order": 1, "bits": 3}, {}, words[None])
+    assert set(found["tokens"].tolist()) == {2 ** 24 + 1}
+
+
 def test_fingerprints_follow_edits(spark):
     rng = random.Random(2)
     text = " ".join(f"w{rng.randint(0, 9999)}" for _ in range(600))
