@@ -49,7 +49,8 @@ def word_tokenizer(state: dict):
     tokenize, letters = state["model"].tokenize, state["letters"]
 
     def encode(words: list[str]) -> list[bytes]:
-        spelled = (w if w.isascii() else w.encode("utf-8", "replace").decode("latin-1").translate(letters) for w in words)
+        plain = lambda w: w.isascii() and w.isprintable()  # words hold no blanks
+        spelled = (w if plain(w) else w.encode("utf-8", "replace").decode("latin-1").translate(letters) for w in words)
         return [b"".join([t.id.to_bytes(4, "little") for t in tokenize(w)]) for w in spelled]
 
     return encode

@@ -53,12 +53,15 @@ def test_byte_bpe_equals_tiktoken_and_decodes_back(docs, empty, tokenizer_dir):
 def test_packing_keeps_every_token_once_without_padding(docs, empty, tokenizer_dir):
     file = os.path.join(tokenizer_dir, "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(file)
-    pieces = packing.pack(docs.where("doc_id is not null").dropDuplicates(["doc_id"]), file, capacity=64).collect()
+    control = {1000: "\x01", 1001: "!\x08! a\x00b \x1b[0m end\x7f", 1002: "".join(map(chr, range(128)))}  # made-up damaged text
+    whole = docs.where("doc_id is not null").dropDuplicates(["doc_id"]).select("doc_id", "text")
+    whole = whole.union(docs.sparkSession.createDataFrame(list(control.items()), "doc_id long, text string"))
+    pieces = packing.pack(whole, file, capacity=64).collect()
     own, sequences = collections.defaultdict(list), collections.defaultdict(list)
     for p in pieces:
         own[p.doc_id].append((p.start, np.frombuffer(p.ids, dtype="<u4").tolist()))
         sequences[p.sequence_id].append((p.offset, p.length))
-    texts = {i: t or "" for i, t, *_ in rows() if i is not None}
+    texts = {i: t or "" for i, t, *_ in rows() if i is not None} | control
     assert {i: sum((ids for _, ids in sorted(parts)), []) for i, parts in own.items()} == \
         {i: tokenizer.encode(t, add_special_tokens=False).ids + [1] for i, t in texts.items()}
     for parts in sequences.values():
