@@ -1,9 +1,9 @@
 """Fingerprints of documents from closed syncmers, with DataFrame functions only.
 
 A run of five words is an anchor when the smallest of its four word pairs, by hash, is its first or
-its last. That depends on the run alone, so an edit elsewhere in a text moves no anchor. The
-fingerprint holds the smallest anchors of the text; the likeness of two fingerprints estimates which
-share of the anchors of both texts they have in common.
+its last. That depends on the run alone, so an edit elsewhere in a text changes no anchor. The
+fingerprint holds all anchors of the text with the places where they stand, so that passages which two texts
+share are found wherever they are, however long the texts.
 """
 
 from __future__ import annotations
@@ -17,7 +17,8 @@ from roadlake.llm.frames import range_number, table
 WORD_END = r"[\s\p{Z}]+|(?<=[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}])"
 #: Texts of fewer characters have too few runs of five words; each of their words is an anchor.
 SHORT_TEXT = 200
-SKETCH = 64
+#: Words of a run.
+RUN = 5
 
 
 def bound(value: Column, use) -> Column:
@@ -25,8 +26,16 @@ def bound(value: Column, use) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
+def placed(anchor: Column, place: Column) -> Column:
+    """An anchor's 32-bit hash above the number of its first word, in one long."""
+    return F.shiftleft(anchor.cast("long"), 32).bitwiseOR(place.cast("long"))
+
+
 def anchors(text: Column) -> Column:
-    """Hashes of the closed syncmers of a text, in order; all words for a short text, none for an empty one."""
+    """The closed syncmers of a text with their places, in order.
+
+    A short text has each of its words as an anchor, and one without any anchor itself; an empty text has none.
+    """
     words = F.filter(F.split(text, WORD_END), lambda w: w != "")
     pairs = lambda w: F.transform(w, lambda x, i: F.xxhash64(x, F.get(w, i + 1)))
 
@@ -34,29 +43,56 @@ def anchors(text: Column) -> Column:
         def run(x: Column, i: Column) -> Column:
             last = F.get(p, i + 3)
             inner = F.least(F.get(p, i + 1), F.get(p, i + 2))
-            return F.when((x <= F.least(inner, last)) | (last <= F.least(inner, x)), F.hash(x, F.get(p, i + 2), last))
+            return F.when((x <= F.least(inner, last)) | (last <= F.least(inner, x)), placed(F.hash(x, F.get(p, i + 2), last), i))
 
-        return F.array_compact(F.transform(F.slice(p, 1, F.greatest(F.size(p) - 4, F.lit(0))), run))
+        return F.array_compact(F.transform(F.slice(p, 1, F.greatest(F.size(p) - RUN + 1, F.lit(0))), run))
 
-    return F.when(F.length(text) < SHORT_TEXT, F.transform(words, lambda w: F.hash(w))) \
-        .otherwise(bound(bound(words, pairs), syncmers))
+    single = F.transform(words, lambda w, i: placed(F.hash(w), i))
+    itself = F.when(text == "", F.array().cast("array<long>")).otherwise(F.array(placed(F.hash(text), F.lit(0))))
+    or_else = lambda found, other: bound(found, lambda a: F.when(F.size(a) > 0, a).otherwise(other))
+    return F.when(F.length(text) < SHORT_TEXT, or_else(single, itself)) \
+        .otherwise(or_else(bound(bound(words, pairs), syncmers), itself))
 
 
-def sketch(text: Column) -> Column:
-    """The smallest distinct anchors; a text with none is its own anchor, unless it is empty."""
-    found = F.slice(F.sort_array(F.array_distinct(anchors(text))), 1, SKETCH)
-    return bound(found, lambda a: F.when((F.size(a) == 0) & (text != ""), F.array(F.hash(text))).otherwise(a))
+def likeness(a: Column, b: Column) -> Column:
+    """The share of common anchors among the distinct ones of both texts, from 0 to 1; two empty texts are alike."""
+    hashes = lambda x: F.transform(x, lambda y: F.shiftright(y, 32).cast("int"))
+    share = lambda x, y: F.size(F.array_intersect(x, y)) / F.size(F.array_union(x, y))
+    return F.when(F.size(a) + F.size(b) == 0, 1.0).otherwise(bound(hashes(a), lambda x: bound(hashes(b), lambda y: share(x, y))))
 
 
-def likeness(a: Column, b: Column) -> Column:
-    """The estimated share of common anchors, from 0 to 1; two empty texts are alike."""
-    common = lambda u: F.size(F.array_intersect(F.array_intersect(u, a), b)) / F.size(u)
-    both = F.slice(F.sort_array(F.array_union(a, b)), 1, SKETCH)
-    return F.when(F.size(a) + F.size(b) == 0, 1.0).otherwise(bound(both, common))
+def passages(a: Column, b: Column) -> Column:
+    """The passages that two texts share: the words at which the first common anchor stands in ``a`` (``place``)
+    and in ``b`` (``other``), and at which the last one stands in ``a`` (``last``).
+
+    An anchor that a text repeats counts where it stands first.
+    """
+    mine = F.transform(a, lambda x: x.bitwiseXOR(F.lit(0x7FFFFFFF)))  # sorted, the first place comes last
+    others = F.transform(b, lambda x: x.bitwiseOR(F.lit(1 << 31)))
+    low = lambda x: x.bitwiseAND(F.lit(0x7FFFFFFF))
+
+    def common(both: Column) -> Column:
+        def pair(x: Column, i: Column) -> Column:
+            y = F.get(both, i + 1)
+            return F.when(F.shiftright(x.bitwiseXOR(y), 31) == 1, placed(low(x.bitwiseXOR(F.lit(0x7FFFFFFF))), low(y)))
+
+        return F.sort_array(F.array_compact(F.transform(both, pair)))
+
+    def joined(m: Column) -> Column:
+        step = (1 << 32) + 1  # one word on in both texts
+        goes_on = lambda x, y: F.coalesce(((y - x) % step == 0) & (y - x <= RUN * step), F.lit(False))
+        firsts = F.filter(m, lambda x, i: (i == 0) | ~goes_on(F.get(m, i - 1), x))
+        lasts = F.filter(m, lambda x, i: ~goes_on(x, F.get(m, i + 1)))
+        row = lambda x, y: F.struct(F.shiftright(x, 32).cast("int").alias("place"), low(x).cast("int").alias("other"),
+                                    F.shiftright(y, 32).cast("int").alias("last"))
+        return F.zip_with(firsts, lasts, row)
+
+    return bound(bound(F.sort_array(F.concat(mine, others)), common), joined)
 
 
 def as_text(a: Column) -> Column:
-    return F.array_join(F.transform(a, lambda x: F.lpad(F.hex(x.bitwiseAND(F.lit(0xFFFFFFFF))), 8, "0")), "")
+    """Sixteen digits for each anchor: eight of its hash, eight of its place."""
+    return F.array_join(F.transform(a, lambda x: F.lpad(F.hex(x), 16, "0")), "")
 
 
 def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
@@ -82,20 +118,18 @@ def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's fingerprint beside those of an edited copy and of the next document.
+    """Every document's fingerprint beside that of an edited copy, the passages that both share, and the likeness to the next document.
 
     In the copy, the beginning of the next document (by descending id) replaces the last third.
     """
     docs = table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    pairs = with_next(docs.withColumn("own", sketch(F.col("text"))), ["text", "own"])
     n = F.length("text")
     third = F.floor(n / 3).cast("int")
     edited = F.concat(F.left("text", n - third), F.left("next.text", third))
-    pairs = pairs.select("doc_id", "own", "next.own", n.cast("long").alias("n_chars"), edited.alias("edited")) \
-        .toDF("doc_id", "own", "other", "n_chars", "edited")
-    pairs = pairs.select("doc_id", "own", "other", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
-                         sketch(F.col("edited")).alias("changed"))
-    return pairs.select("doc_id", "n_chars", "edited_sha256", as_text(F.col("own")).alias("fingerprint"),
-                        as_text(F.col("changed")).alias("edited_fingerprint"),
-                        likeness(F.col("own"), F.col("changed")).alias("near_edited"),
-                        likeness(F.col("own"), F.col("other")).alias("near_next"))
+    pairs = with_next(docs, ["text"]).select("doc_id", "text", F.col("next.text").alias("following"), n.cast("long").alias("n_chars"), edited.alias("edited"))
+    pairs = pairs.select("doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
+                         anchors(F.col("text")).alias("own"), anchors(F.col("edited")).alias("changed"), anchors(F.col("following")).alias("other"))
+    own, changed = F.col("own"), F.col("changed")
+    return pairs.select("doc_id", "n_chars", "edited_sha256", as_text(own).alias("fingerprint"), as_text(changed).alias("edited_fingerprint"),
+                        likeness(own, changed).alias("near_edited"), likeness(own, F.col("other")).alias("near_next"),
+                        passages(own, changed).alias("kept_passages"))

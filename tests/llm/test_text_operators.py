@@ -165,13 +165,28 @@ def test_fingerprints_follow_edits(spark):
     edited = text[:2000] + " changed here " + text[2000:]
     other = " ".join(f"x{rng.randint(0, 9999)}" for _ in range(600))
     docs = spark.createDataFrame([(4, text), (3, edited), (2, other), (1, ""), (None, None), (0, "short one")], "doc_id long, text string")
-    own = fingerprints.with_next(docs.withColumn("own", fingerprints.sketch(F.coalesce("text", F.lit("")))), ["doc_id", "own"])
+    own = fingerprints.with_next(docs.withColumn("own", fingerprints.anchors(F.coalesce("text", F.lit("")))), ["doc_id", "own"])
     got = {r.doc_id: (r.next_id, r.near) for r in own.select("doc_id", F.col("next.doc_id").alias("next_id"),
                                                              fingerprints.likeness(F.col("own"), F.col("next.own")).alias("near")).collect()}
     assert [got[i][0] for i in (4, 3, 2, 1, 0, None)] == [3, 2, 1, 0, None, 4]
     assert got[4][1] > 0.9 and got[3][1] < 0.1 and got[2][1] == 0
 
 
+def compared(spark, a, b):
+    own, other = (fingerprints.anchors(F.col(c)) for c in "ab")
+    return spark.createDataFrame([(a, b)], "a string, b string").select(own.alias("a"), other.alias("b")) \
+        .select(fingerprints.likeness(F.col("a"), F.col("b")).alias("near"), fingerprints.passages(F.col("a"), F.col("b")).alias("shared")).first()
+
+
+def test_a_passage_shared_by_long_texts_is_found_at_its_places(spark):
+    made = lambda letter, n: [f"{letter}{i}" for i in range(n)]
+    a, b = made("a", 9000) + made("s", 50) + made("b", 3000), made("c", 400) + made("s", 50) + made("d", 8000)
+    found = compared(spark, " ".join(a), " ".join(b))
+    (shared,) = found.shared
+    assert found.near > 0 and shared.place - 9000 == shared.other - 400
+    assert 9000 <= shared.place <= 9002 and 9043 <= shared.last <= 9045
+
+
 def test_language_and_toxicity_are_learned(spark, docs, empty):
     rng = random.Random(3)
     speech = {"en": "the house and of river that is".split(), "de": "das haus und der fluss ist nicht".split()}
