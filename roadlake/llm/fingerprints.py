@@ -15,8 +15,6 @@ from roadlake.llm.frames import range_number, table
 
 #: Words end at white space, and after each character of scripts that write no spaces.
 WORD_END = r"[\s\p{Z}]+|(?<=[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}])"
-#: Texts of fewer characters have too few runs of five words; each of their words is an anchor.
-SHORT_TEXT = 200
 #: Words of a run.
 RUN = 5
 
@@ -34,7 +32,8 @@ def placed(anchor: Column, place: Column) -> Column:
 def anchors(text: Column) -> Column:
     """The closed syncmers of a text with their places, in order.
 
-    A short text has each of its words as an anchor, and one without any anchor itself; an empty text has none.
+    A text without any, as all under five words are, has each of its words as an anchor, and one of
+    white space alone itself; an empty text has none.
     """
     words = F.filter(F.split(text, WORD_END), lambda w: w != "")
     pairs = lambda w: F.transform(w, lambda x, i: F.xxhash64(x, F.get(w, i + 1)))
@@ -50,8 +49,7 @@ def anchors(text: Column) -> Column:
     single = F.transform(words, lambda w, i: placed(F.hash(w), i))
     itself = F.when(text == "", F.array().cast("array<long>")).otherwise(F.array(placed(F.hash(text), F.lit(0))))
     or_else = lambda found, other: bound(found, lambda a: F.when(F.size(a) > 0, a).otherwise(other))
-    return F.when(F.length(text) < SHORT_TEXT, or_else(single, itself)) \
-        .otherwise(or_else(bound(bound(words, pairs), syncmers), itself))
+    return or_else(bound(bound(words, pairs), syncmers), or_else(single, itself))
 
 
 def likeness(a: Column, b: Column) -> Column:

@@ -187,6 +187,14 @@ def test_a_passage_shared_by_long_texts_is_found_at_its_places(spark):
     assert 9000 <= shared.place <= 9002 and 9043 <= shared.last <= 9045
 
 
+def test_near_copies_are_alike_at_every_length(spark):
+    words = [f"word{i}" for i in range(40)]
+    assert len(" ".join(words[:28])) < 200 < len(" ".join(words[:32]))
+    assert compared(spark, " ".join(words[:28]), " ".join(words[:32])).near > 0.7
+    assert compared(spark, "one two three", "one two four").near == 0.5
+    assert compared(spark, " \n ", "").near == 0
+
+
 def test_language_and_toxicity_are_learned(spark, docs, empty):
     rng = random.Random(3)
     speech = {"en": "the house and of river that is".split(), "de": "das haus und der fluss ist nicht".split()}
