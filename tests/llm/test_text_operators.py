@@ -115,6 +115,13 @@ def test_similar_documents_equal_all_pairs(spark, empty):
     assert similar_documents.similar_groups(empty).count() == 0
 
 
+def test_a_repeated_id_loses_only_the_text_that_is_similar(spark):
+    base, other = ([f"{c}{i}" for i in range(100)] for c in "wv")
+    texts = [(1, " ".join(base)), (2, " ".join([*base, "tail"])), (2, " ".join(other)), (3, " ".join([*other, "tail"]))]
+    kept = similar_documents.drop_similar(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept)) == [texts[0], texts[2]]
+
+
 def test_families_split_over_tasks_lose_no_link(monkeypatch, spark):
     monkeypatch.setattr(similar_documents, "TASK_MEMBERS", 100)
     texts = [" ".join([f"w{i}" for i in range(100)] + [f"end{k}"]) for k in range(12)]
