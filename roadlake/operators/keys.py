@@ -55,3 +55,17 @@ def merge_latest(current: DataFrame, updates: DataFrame, keys: Sequence[str],
     both = current.unionByName(updates.select(*cols))
     values = [c for c in cols if c not in keys and c != order]
     return latest_per_key(both, keys, order, values).select(*cols)
+
+
+def join_unique(rows: DataFrame, values: DataFrame, key: str, share: int = 1000) -> DataFrame:
+    """``rows`` with the one row that ``values`` has for their ``key``; rows whose key it lacks (or is NULL) are dropped.
+
+    A key held by more than one of ``share`` rows would gather its rows in one task. There are fewer
+    than ``share`` such keys, so their values are broadcast and their rows stay where they are; only
+    the others are shuffled. ``rows`` is read several times: pass a stored table.
+    """
+    least = rows.count() / share
+    common = rows.groupBy(key).count().where(F.col("count") > least).select(key)
+    there = F.broadcast(values.join(common, key))
+    rest = rows.join(F.broadcast(common), key, "left_anti").join(values, key)
+    return rows.join(there, key).unionByName(rest)
