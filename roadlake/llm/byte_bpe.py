@@ -109,6 +109,24 @@ def whole_pretokens(v: dict, keys: np.ndarray) -> np.ndarray:
     return np.where(v["slots"][at] == keys, v["ids"][at], -1)
 
 
+def ids_of(texts: list[str], v: dict) -> list[np.ndarray]:
+    """The ids of each text by the vocabulary ``v``."""
+    merged = lambda words: [np.array(merge_bytes(w.encode("utf-8", "replace"), v["ranks"]), dtype="<u4").tobytes() for w in words]
+    return encode_texts(texts, merged, v, spaced=True, whole=lambda keys: whole_pretokens(v, keys))
+
+
+def entries(ranks: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of all entries by id, one after another, where each begins, and their lengths."""
+    tokens = [t for t, _ in sorted(ranks.items(), key=lambda x: x[1])]
+    sizes = np.array([len(t) for t in tokens])
+    return np.frombuffer(b"".join(tokens), dtype=np.uint8), np.cumsum(sizes) - sizes, sizes
+
+
+def bytes_of(ids: np.ndarray, found: tuple[np.ndarray, np.ndarray, np.ndarray]) -> bytes:
+    flat, begins, lengths = found
+    return gather(flat, begins[ids], lengths[ids]).tobytes()
+
+
 def encode(docs: DataFrame, ranks_file: str) -> DataFrame:
     """The ids of every text: ``doc_id``, ``n_tokens`` and ``ids`` (little-endian 32-bit numbers).
 
@@ -117,10 +135,7 @@ def encode(docs: DataFrame, ranks_file: str) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary(read_ranks(ranks_file)))
 
     def run(batch: pa.RecordBatch) -> dict:
-        v = shared.value
-        merged = lambda words: [np.array(merge_bytes(w.encode("utf-8", "replace"), v["ranks"]), dtype="<u4").tobytes()
-                                for w in words]
-        ids = encode_texts(texts_of(batch), merged, v, spaced=True, whole=lambda keys: whole_pretokens(v, keys))
+        ids = ids_of(texts_of(batch), shared.value)
         return {"doc_id": batch.column("doc_id"), "n_tokens": [len(i) for i in ids], "ids": [i.tobytes() for i in ids]}
 
     return map_batches(docs.select("doc_id", "text"), run, "doc_id long, n_tokens long, ids binary")
@@ -128,24 +143,33 @@ def encode(docs: DataFrame, ranks_file: str) -> DataFrame:
 
 def decode(encoded: DataFrame, ranks_file: str) -> DataFrame:
     """``encoded`` (``doc_id``, ``n_tokens``, ``ids``) with the bytes that the ids stand for as ``decoded``."""
-    tokens = [t for t, _ in sorted(read_ranks(ranks_file).items(), key=lambda x: x[1])]
-    sizes = np.array([len(t) for t in tokens])
-    shared = encoded.sparkSession.sparkContext.broadcast(
-        (np.frombuffer(b"".join(tokens), dtype=np.uint8), np.cumsum(sizes) - sizes, sizes))
+    shared = encoded.sparkSession.sparkContext.broadcast(entries(read_ranks(ranks_file)))
 
     def run(batch: pa.RecordBatch) -> dict:
-        flat, begins, lengths = shared.value
         rows = [np.frombuffer(i or b"", dtype="<u4") for i in batch.column("ids").to_pylist()]
         return {"doc_id": batch.column("doc_id"), "n_tokens": batch.column("n_tokens"), "ids": batch.column("ids"),
-                "decoded": [gather(flat, begins[i], lengths[i]).tobytes() for i in rows]}
+                "decoded": [bytes_of(i, shared.value) for i in rows]}
 
     return map_batches(encoded.select("doc_id", "n_tokens", "ids"), run,
                        "doc_id long, n_tokens long, ids binary, decoded binary")
 
 
+def encode_and_decode(docs: DataFrame, ranks_file: str) -> DataFrame:
+    """As ``decode(encode(docs))``, in one Python worker a task instead of two."""
+    ranks = read_ranks(ranks_file)
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary(ranks) | {"entries": entries(ranks)})
+
+    def run(batch: pa.RecordBatch) -> dict:
+        ids = ids_of(texts_of(batch), shared.value)
+        return {"doc_id": batch.column("doc_id"), "n_tokens": [len(i) for i in ids], "ids": [i.tobytes() for i in ids],
+                "decoded": [bytes_of(i, shared.value["entries"]) for i in ids]}
+
+    return map_batches(docs.select("doc_id", "text"), run, "doc_id long, n_tokens long, ids binary, decoded binary")
+
+
 def encoded_documents(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document encoded and decoded again: its number of tokens, and digests of ids and bytes."""
     file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    both = decode(encode(table(spark, folder, "documents"), file), file)
+    both = encode_and_decode(table(spark, folder, "documents"), file)
     return both.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
                        F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -11,7 +11,7 @@ _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _MIX = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64)
 
 
-def slices(texts: list[str], most_chars: int = 1 << 20) -> Iterator[tuple[int, int]]:
+def slices(texts: list[str], most_chars: int = 1 << 18) -> Iterator[tuple[int, int]]:
     """Consecutive row ranges of about ``most_chars`` characters; a longer text gets a range of its own."""
     begin = size = 0
     for i, t in enumerate(texts):

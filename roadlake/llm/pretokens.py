@@ -18,7 +18,7 @@ OTHER, LETTER, NUMBER, SPACE = range(4)
 #: What an apostrophe takes with it as one pre-token.
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 #: Entries of a memo's younger half; the older half is dropped when the younger is full.
-MEMO_ENTRIES = 400_000
+MEMO_ENTRIES = 100_000
 
 
 def character_classes() -> np.ndarray:

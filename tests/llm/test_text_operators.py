@@ -47,6 +47,7 @@ def test_byte_bpe_equals_tiktoken_and_decodes_back(docs, empty, tokenizer_dir):
     found = collections.Counter((r.doc_id, bytes(r.ids), bytes(r.decoded)) for r in got)
     assert found == collections.Counter((i, np.array(known.encode_ordinary(t or ""), dtype="<u4").tobytes(), (t or "").encode())
                                         for i, t, *_ in rows())
+    assert sorted(byte_bpe.encode_and_decode(docs, file).collect(), key=str) == sorted(got, key=str)
     assert byte_bpe.encode(empty, file).count() == 0
 
 
