@@ -29,6 +29,11 @@ class _FirstTableRows(HTMLParser):
         self._done = False
         self._cell: list[str] | None = None
 
+    def parse_marked_section(self, i, report=1):
+        """Skip a ``<![`` section up to its first ``>``, as browsers do, whatever its keyword."""
+        end = self.rawdata.find(">", i + 3)
+        return end + 1 if end >= 0 else -1
+
     def _close_cell(self) -> None:
         if self._cell is not None and self.rows:
             self.rows[-1].append("".join(self._cell))
@@ -74,11 +79,8 @@ def parse_first_table(html: str | None) -> list[list[str]] | None:
     if html is None:
         return None
     p = _FirstTableRows()
-    try:
-        p.feed(html)
-        p.close()
-    except Exception:
-        pass
+    p.feed(html)
+    p.close()
     p._close_cell()
     return p.rows
 

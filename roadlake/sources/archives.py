@@ -162,7 +162,7 @@ def csv_cells(records: DataFrame) -> DataFrame:
                     F.col("z.values").alias("value"))
 
 
-def _fs(root: str):
+def file_system(root: str):
     """The file system of ``root`` and the path in it; Hadoop's names for S3 are understood."""
     import pyarrow as pa
     import pyarrow.fs as pafs
@@ -187,7 +187,7 @@ def land_files(files: DataFrame, root: str) -> DataFrame:
     """
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        fs, base = _fs(root)
+        fs, base = file_system(root)
         for b in batches:
             out = []
             for r in b.itertuples(index=False):
@@ -206,38 +206,6 @@ def _csv_table(content: bytes):
     return pa.table([pa.array(list(col), type=pa.string()) for col in columns], names=header), len(header), len(records)
 
 
-STAGE_SCHEMA = "url string, member string, parquet_key string, n_columns int, n_rows bigint, written boolean"
-
-
-def stage_members(members: DataFrame, root: str) -> DataFrame:
-    """Parse every CSV member once; write it as all-string Parquet at ``root/parquet_key`` when ``write``.
-
-    Members losing a shared key (``write`` false) are parsed for their counts
-    only. Writes go to a temporary name and are moved into place, so a key
-    holds a whole file or nothing, and a retried task rewrites the same file.
-    Returns (url, member, parquet_key, n_columns, n_rows, written) per member.
-    """
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import pyarrow.parquet as pq
-
-        fs, base = _fs(root)
-        for b in batches:
-            out = []
-            for r in b.itertuples(index=False):
-                table, ncol, nrow = _csv_table(r.content)
-                if r.write:
-                    final = f"{base}/{r.parquet_key}"
-                    tmp = f"{final}.tmp-{uuid.uuid4().hex}"
-                    fs.create_dir(final.rsplit("/", 1)[0], recursive=True)
-                    pq.write_table(table, tmp, filesystem=fs)
-                    fs.move(tmp, final)
-                out.append((r.url, r.member, r.parquet_key, ncol, nrow, bool(r.write)))
-            yield pd.DataFrame(out, columns=["url", "member", "parquet_key", "n_columns", "n_rows", "written"])
-
-    return members.select("url", "member", "parquet_key", "content", "write").mapInPandas(run, STAGE_SCHEMA)
-
-
 def stage_csv_files(files: DataFrame, root: str) -> DataFrame:
     """Convert each row's CSV ``content`` into an all-string Parquet file at ``root/parquet_key``.
 
@@ -249,7 +217,7 @@ def stage_csv_files(files: DataFrame, root: str) -> DataFrame:
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         import pyarrow.parquet as pq
 
-        fs, base = _fs(root)
+        fs, base = file_system(root)
         for b in batches:
             out = []
             for r in b.itertuples(index=False):

@@ -150,6 +150,6 @@ def test_listing_members_reads_no_content(spark):
 
 
 def test_unknown_storage_is_refused_clearly():
-    assert A._fs("/tmp/x")[1] == "/tmp/x"
+    assert A.file_system("/tmp/x")[1] == "/tmp/x"
     with pytest.raises(ValueError, match="can't be written to dbfs"):
-        A._fs("dbfs:/lake")
+        A.file_system("dbfs:/lake")
