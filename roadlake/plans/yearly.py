@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlake.functions.labels import LAW_COLUMNS
 from roadlake.operators import ledger as L
 from roadlake.operators.keys import insert_new_keys
-from roadlake.plans.archives import ingest_archives
+from roadlake.plans.archives import stage_archives
 from roadlake.plans.bronze import load_bronze, staged_tables
 from roadlake.plans.laws import law_inputs, law_rows, load_typed_laws, store_snapshots
+from roadlake.plans.table_marks import refresh_tables
 from roadlake.plans.typed import refresh_analysis, staged_inputs
-from roadlake.session import checkpointed, fresh_dir
+from roadlake.session import fresh_dir, stored
+from roadlake.sources.bronze_tables import add_files, bronze_rows
 from roadlake.sources.tables import append_table, read_or_empty, read_table, replace_table, table_exists
-from roadlake.specs import table_spec
+from roadlake.sources.zip_files import store_archives
+from roadlake.specs import CRASH_ENTITIES, table_spec
 
 REPORT = "step string, item string, status string, n bigint"
 
@@ -32,7 +38,7 @@ def load_latest_snapshot(spark: SparkSession, snapshots: str, lake: str) -> Data
         return spark.createDataFrame([], REPORT)
     folder = best["path"].rsplit("/", 1)[0]
     snap = spark.read.parquet(folder)
-    bronze, typed = f"{lake}/bronze/motorcycle_helmet_laws", f"{lake}/analysis/analysis_motorcycle_helmet_laws"
+    bronze, typed = f"{lake}/bronze/motorcycle_helmet_laws", f"{lake}/analysis/motorcycle_helmet_laws"
     replace_table(snap, bronze)
     laws = load_typed_laws(spark, spark.read.parquet(bronze).select(
         F.col("state").alias("State"), F.col("required_to_wear_helmet").alias("Required to wear helmet"),
@@ -45,43 +51,59 @@ def load_latest_snapshot(spark: SparkSession, snapshots: str, lake: str) -> Data
     return spark.createDataFrame([("laws", folder.rsplit("/", 1)[-1], "loaded", n)], REPORT)
 
 
-def staged_archive_rows(spark: SparkSession, files: DataFrame, lake: str, entities: tuple[str, ...]) -> dict[str, DataFrame]:
-    """The staged Parquet ``files`` (entity, year, path) under ``lake``, one frame per entity with its ``source_file``.
+def load_staged_files(spark: SparkSession, files: DataFrame, lake: str, parallel: int = 8) -> dict[str, DataFrame]:
+    """Load staged Parquet ``files`` (``path`` in the lake, ``entity``, ``year``, ``columns``) into bronze and record them in the ledger.
 
-    Columns are those of the entity's newest file and whatever else its typed table reads, all text.
-    """
-    age = F.struct((-F.col("year")).alias("age"), "path")
-    newest = files.where(F.col("entity").isin(*entities)).groupBy("entity").agg(F.min(age)["path"].alias("path")).collect()
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    out = {}
-    for r in newest:
-        columns = {c.upper(): c for c in (*(c.raw for c in table_spec(r.entity).columns), *spark.read.parquet(f"{lake}/{r.path}").columns)}
-        any_case = "".join(f"[{c}{c.upper()}]" for c in r.entity)
-        rows = (spark.read.schema(", ".join(f"`{c}` string" for c in columns.values())).option("recursiveFileLookup", "true")
-                .option("pathGlobFilter", f"{any_case}.parquet").parquet(f"{lake}/parquet/crash"))
-        out[r.entity] = rows.select("*", F.regexp_extract(path, ".*(parquet/crash/.*)$", 1).alias("source_file"))
-    return out
-
-
-def load_archives(spark: SparkSession, archives: DataFrame, lake: str,
-                  entities: tuple[str, ...] = ("accident", "person", "weather")) -> DataFrame:
-    """Take archives the whole way into typed tables: stage their members, load new files into bronze, refresh.
-
-    Returns the status rows of the members. A second run finds all files in the ledger and adds nothing.
+    Every entity gets a table, also one that no typed table knows. Returns the bronze rows of the loaded entities that have one.
     """
-    report = ingest_archives(spark, archives, lake).transform(checkpointed)
-    files = L.staged_files(report.where("status = 'staged'").select(
-        F.col("parquet_key").alias("object_name"), F.current_timestamp().alias("last_modified"), F.lit(0).alias("size")).distinct())
-    files = files.where(F.col("entity").isin(*entities)).transform(checkpointed)
+    by_entity: dict[str, list] = {}
+    for r in files.select("entity", "path", "year", "columns").orderBy("path").collect():  # names, one a file
+        by_entity.setdefault(r.entity, []).append((r.path, r.year, sorted({c.upper() for c in r.columns})))
+    place = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+
+    def load(entity: str) -> None:
+        own = by_entity[entity]
+        columns = sorted({c for f in own for c in f[2]})
+        rows = spark.read.schema(", ".join(f"`{c}` string" for c in columns)).parquet(*(f"{lake}/{f[0]}" for f in own))
+        add_files(rows.select("*", F.regexp_extract(place, r".*(parquet/crash/.*)/[^/]*$", 1).alias("source_file")), own, lake, entity)
+
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        list(pool.map(load, by_entity))
     ledger = f"{lake}/config/ingest_ledger"
-    if not table_exists(spark, ledger):
-        append_table(spark.createDataFrame([], "file_path string, ingested_at timestamp"), ledger)
-    staged = staged_archive_rows(spark, files, lake, entities)
-    if staged:
-        load_bronze(spark, files, ledger, staged, lake)
-        bronze = {e: read_or_empty(spark, f"{lake}/bronze/{e}", ", ".join(f"`{c}` string" for c in df.columns)) for e, df in staged.items()}
-        refresh_analysis(spark, bronze, spark.read.parquet(ledger), f"{lake}/config/run_marks", lake, tuple(staged))
-    return report
+    recorded = read_or_empty(spark, ledger, "file_path string, ingested_at timestamp")
+    append_table(L.record_ingestion(recorded, files, dt.datetime.now(dt.timezone.utc)), ledger)
+    return {e: bronze_rows(spark, lake, e, [c.raw.upper() for c in table_spec(e).columns]) for e in by_entity if e in CRASH_ENTITIES}
+
+
+def load_archives(spark: SparkSession, archives: DataFrame, lake: str) -> DataFrame:
+    """Take yearly archives the whole way: stage every member, load each entity into bronze, fill the typed tables.
+
+    ``archives`` has url, year and scope, and either status and content or the ``path`` of a stored file. Years that an earlier
+    run finished are left alone; a year counts as finished once its members are in bronze and in the ledger, so that a run
+    stopped before is done again. Each typed table is refreshed by its own run mark. Returns the status rows of the members.
+    """
+    log = f"{lake}/config/archive_years"
+    finished = read_or_empty(spark, log, "year int, finished boolean").where("finished").select("year").distinct()
+    todo = archives.join(finished, "year", "left_anti")
+    report = stored(stage_archives(spark, todo if "path" in todo.columns else store_archives(todo, lake), lake))
+    staged = report.where("status = 'staged' AND columns IS NOT NULL")
+    entity = F.lower(F.regexp_extract("parquet_key", r"([^/]*)\.parquet$", 1))
+    loaded = load_staged_files(spark, staged.select(entity.alias("entity"), F.col("parquet_key").alias("path"), "year", "columns"), lake)
+    append_table(staged.select("year", F.lit(True).alias("finished")).distinct().coalesce(1), log)
+    if loaded:
+        refresh_tables(spark, loaded, spark.read.parquet(f"{lake}/config/ingest_ledger"), lake)
+    return report.drop("columns")
+
+
+def archives_to_all_typed_tables(spark: SparkSession, archives: DataFrame, lake: str) -> DataFrame:
+    """Load ``archives`` as ``load_archives`` does; returns the rows of each typed table and year and the sum of their case numbers."""
+    load_archives(spark, archives, lake)
+    result = spark.createDataFrame([], "table_name string, source_year int, st_case int")
+    for entity in CRASH_ENTITIES:
+        name = table_spec(entity).table
+        if table_exists(spark, f"{lake}/analysis/{name}"):
+            result = result.union(spark.read.parquet(f"{lake}/analysis/{name}").select(F.lit(name), "source_year", "st_case"))
+    return result.groupBy("table_name", "source_year").agg(F.count("*").alias("n_rows"), F.sum("st_case").alias("st_case_sum"))
 
 
 def archives_to_analysis(spark: SparkSession, base: str, lake: str | None = None) -> DataFrame:
