@@ -49,18 +49,18 @@ def is_na_token(c: str | Column, tokens=NA_TOKENS) -> Column:
     return _col(c).isin(list(tokens))
 
 
-def lenient_int(c: str | Column) -> Column:
+def lenient_int(c: str | Column, kind: str = "int") -> Column:
     """Trimmed text read as a decimal number, rounded half away from zero.
 
-    NULL when the text is not a decimal number or the value needs more than
-    32 bits. Integer text is cast directly; other decimal text such as '7.0',
+    NULL when the text is not a decimal number or the value needs more bits than
+    ``kind`` has: 32, or 64 for 'long'. Integer text is cast directly; other decimal text such as '7.0',
     '2.5' or '1e2' goes through a decimal and is rounded. Casts run only on
     text the patterns accept: a failed cast costs a JVM exception, which would
     dominate on label columns.
     """
     t = strip_ws(c)
-    rounded = F.round(t.try_cast("decimal(38,18)"), 0).try_cast("int")
-    return F.when(t.rlike(INTEGER_TEXT), t.try_cast("int")).when(t.rlike(DECIMAL_TEXT), rounded)
+    rounded = F.round(t.try_cast("decimal(38,18)"), 0).try_cast(kind)
+    return F.when(t.rlike(INTEGER_TEXT), t.try_cast(kind)).when(t.rlike(DECIMAL_TEXT), rounded)
 
 
 def _decimal_number(c: str | Column, to: str) -> Column:

@@ -43,12 +43,14 @@ def conform_schema(df: DataFrame, target: Iterable[str | T.StructField] | None =
 
 
 def coerce_nullable_ints(df: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
-    """Integral columns, or the named ones, become nullable 64-bit; bad values become NULL."""
+    """Integral columns and those named become nullable 64-bit; text is read leniently and bad values become NULL."""
     integral = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
     names = set(columns or [])
     out = []
     for f in df.schema.fields:
-        if isinstance(f.dataType, integral) or f.name in names:
+        if f.name in names and isinstance(f.dataType, T.StringType):
+            out.append(lenient_int(F.col(f"`{f.name}`"), "long").alias(f.name))
+        elif isinstance(f.dataType, integral) or f.name in names:
             out.append(F.col(f"`{f.name}`").try_cast("long").alias(f.name))
         else:
             out.append(F.col(f"`{f.name}`"))

@@ -95,6 +95,16 @@ def _table_rows(html: pd.Series) -> pd.Series:
 _table_rows_udf = _table_rows.asNondeterministic()
 
 
+@F.udtf(returnType="page_id bigint, row_index int, cells array<string>")
+class HtmlTableRows:
+    """``html_table_rows(TABLE(pages))``: the rows of each page's first table after its header, as ``html_table_rows`` gives them."""
+
+    def eval(self, page):
+        if page["status"] == 200:
+            for i, cells in enumerate((parse_first_table(page["html"]) or [])[1:]):
+                yield page["page_id"], i, cells
+
+
 def html_table_rows(pages: DataFrame) -> DataFrame:
     """(page_id, row_index, cells) for each tr of a page's first table after its header row.
 

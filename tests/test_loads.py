@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 from roadlake.plans import lake_tables, laws, risk, yearly
 from roadlake.session import fresh_dir
 from roadlake.sources.archives import parse_csv
+from roadlake.sources.bronze_tables import bronze_rows
 from roadlake.specs import table_spec
 from pyspark.sql import functions as F
 
@@ -52,7 +53,10 @@ def test_records_with_cells_take_the_newest_columns(spark):
     lake = fresh_dir(spark, "test-cells-lake")
     got = lake_tables.load_further_entities(spark, base, lake).collect()
     assert sorted(map(str, (r["values"] for r in got))) == sorted(map(str, [["2", None], [None, "4"], [None, None], ["6", None]]))
-    assert spark.read.parquet(f"{lake}/bronze/wx").columns == ["source_file", "A", "C"]
+    assert bronze_rows(spark, lake, "wx").columns == ["A", "C", "source_year", "source_file"]
+    assert {r.B for r in bronze_rows(spark, lake, "wx", ["B"]).collect()} == {"1", None}  # older columns are kept
+    again = lake_tables.load_further_entities(spark, base, lake)
+    assert again.count() == len(got) and spark.read.parquet(f"{lake}/config/ingest_ledger").count() == 3
     assert [r.path for r in spark.read.parquet(f"{lake}/config/failed_files").collect()] == [rows[-1][0]]
 
 
