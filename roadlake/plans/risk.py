@@ -12,10 +12,14 @@ from roadlake.functions.lenient import lenient_int, strip_ws
 from roadlake.operators.cells import cell, with_names
 from roadlake.plans.current import CRASH_KEY, VEHICLE_KEY, current_crashes, current_events, current_persons, current_vehicles
 from roadlake.plans.laws import law_change_history
-from roadlake.sources.tables import read_table
+from roadlake.session import fresh_dir
+from roadlake.sources.tables import name_external_table, read_table, replace_table
 
 li = lenient_int
 
+#: Codes of HELM_USE for a helmet worn, and for none.
+HELMETS, NO_HELMET = (5, 16, 19), 17
+
 #: The column that holds each entity's code.
 FACTOR_COLUMNS = {"damage": "DAMAGE", "drimpair": "DRIMPAIR", "driverrf": "DRIVERRF", "factor": "VEHICLECC",
                   "maneuver": "MANEUVER", "vehiclesf": "VEHICLESF", "violatn": "VIOLATION", "vision": "VISION"}
@@ -29,6 +33,20 @@ def law_group(law: Column) -> Column:
             .when(F.regexp_extract(law, "^[a-z]+", 0).isin("no", "none"), "none").otherwise("partial"))
 
 
+def laws_in_force(spark: SparkSession, base: str, places: DataFrame) -> DataFrame:
+    """``places`` (``year``, lower-case state ``name`` and more) with the helmet ``law`` in force at the year's end.
+
+    Before a state's first known law text that first text is ``assumed``.
+    """
+    history = law_change_history(spark, base).select(
+        strip_ws(F.lower("state")).alias("name"), F.struct("fetched_at", "page_id", "required_to_wear_helmet").alias("change"))
+    after = F.make_timestamp(F.col("year") + 1, F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
+    found = places.join(history, "name", "left").groupBy(*places.columns).agg(
+        F.max(F.when(F.col("change.fetched_at") < after, F.col("change"))).alias("known"), F.min("change").alias("first"))
+    return found.select(*places.columns, F.coalesce("known", "first")["required_to_wear_helmet"].alias("law"),
+                        (F.col("known").isNull() & F.col("first").isNotNull()).alias("assumed"))
+
+
 def helmet_law_trend(spark: SparkSession, base: str) -> DataFrame:
     """Motorcyclist deaths per year and kind of helmet law, by the law in force at the year's end.
 
@@ -38,14 +56,59 @@ def helmet_law_trend(spark: SparkSession, base: str) -> DataFrame:
                               per_typ=li("PER_TYP"), name=F.col("STATENAME"))
     killed = persons.where(F.col("body_typ").between(80, 89) & F.col("per_typ").isin(1, 2) & (F.col("inj_sev") == 4))
     deaths = killed.groupBy("year", strip_ws(F.lower("name")).alias("name")).agg(F.count(F.lit(1)).alias("deaths"))
-    history = law_change_history(spark, base).select(
-        strip_ws(F.lower("state")).alias("name"), F.struct("fetched_at", "page_id", "required_to_wear_helmet").alias("law"))
-    after = F.make_timestamp(F.col("year") + 1, F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
-    laws = deaths.join(history, "name", "left").groupBy("year", "name", "deaths").agg(
-        F.max(F.when(F.col("law.fetched_at") < after, F.col("law"))).alias("known"), F.min("law").alias("first"))
-    assumed = F.col("known").isNull() & F.col("first").isNotNull()
-    return (laws.groupBy("year", law_group(F.coalesce("known", "first")["required_to_wear_helmet"]).alias("law_group"))
-            .agg(F.sum("deaths").alias("deaths"), F.sum(F.when(assumed, F.col("deaths")).otherwise(0)).alias("assumed_deaths")))
+    return (laws_in_force(spark, base, deaths).groupBy("year", law_group(F.col("law")).alias("law_group"))
+            .agg(F.sum("deaths").alias("deaths"), F.sum(F.when(F.col("assumed"), F.col("deaths")).otherwise(0)).alias("assumed_deaths")))
+
+
+def motorcycle_dashboard(spark: SparkSession, base: str, lake: str | None = None, effect: float = 0.37) -> DataFrame:
+    """Fill the table ``analysis.motorcycle_dashboard``, for BI tools, and return it: a row per state and year and one per year for the nation.
+
+    ``effect`` is the share of riders' deaths that a helmet prevents. From it follow the lives that helmets saved, given the
+    helmeted riders who died all the same, and those that they could have saved among the others.
+    """
+    persons = current_persons(read_table(spark, base, "person_rows"), inj_sev=li("INJ_SEV"), body_typ=li("BODY_TYP"), per_typ=li("PER_TYP"),
+                              helm_use=li("HELM_USE")).where("inj_sev = 4")
+    rider = F.col("body_typ").between(80, 89) & F.col("per_typ").isin(1, 2)
+    states = persons.groupBy("state", "year").agg(
+        F.count("*").alias("deaths"), F.count_if(rider).alias("rider_deaths"), F.count_if(rider & F.col("helm_use").isin(*HELMETS)).alias("helmeted"),
+        F.count_if(rider & (F.col("helm_use") == NO_HELMET)).alias("bare"))
+    sums = [F.sum(c).alias(c) for c in ("deaths", "rider_deaths", "helmeted", "bare")]
+    nation = states.groupBy("year").agg(*sums).select(F.lit(None).cast("int").alias("state"), "*")
+    rows = states.union(nation).select(
+        "state", "year", "deaths", "rider_deaths", (F.col("rider_deaths") / F.col("deaths")).alias("rider_share"),
+        F.try_divide("bare", F.col("helmeted") + F.col("bare")).alias("unhelmeted_share"),
+        (F.col("helmeted") * (effect / (1 - effect))).alias("lives_saved"), (F.col("bare") * effect).alias("lives_savable"))
+    path = f"{lake or fresh_dir(spark, 'dashboard')}/analysis/motorcycle_dashboard"
+    replace_table(rows.coalesce(1), path)  # at most 52 rows a year
+    spark.sql("CREATE NAMESPACE IF NOT EXISTS analysis")
+    name_external_table(spark, "analysis.motorcycle_dashboard", ", ".join(f"`{c}` {t}" for c, t in rows.dtypes), path)
+    return spark.read.parquet(path)
+
+
+def covered(law: Column, age: Column, passenger: Column) -> Column:
+    """Whether a helmet law covers a rider: 'yes', 'no' or 'unknown'. Of its conditions only the first one on age counts."""
+    text = F.coalesce(law, F.lit(""))
+    condition = r"younger than ([0-9]+)|([0-9]+) and younger"
+    below, upto = (F.regexp_extract(text, condition, k).try_cast("int") for k in (1, 2))
+    young = F.when(age.between(0, 120), F.coalesce(age < below, age <= upto))
+    return (F.when(text.startswith("all riders") | (text.contains("all passengers") & passenger), "yes")
+            .when(F.regexp_extract(text, "^[a-z]+", 0).isin("no", "none"), "no").when(young, "yes").when(~young, "no").otherwise("unknown"))
+
+
+def helmet_law_compliance(spark: SparkSession, base: str) -> DataFrame:
+    """Per state, year and whether the law in force covered them, the riders, those with and without a helmet, and deaths."""
+    persons = current_persons(read_table(spark, base, "person_rows"), inj_sev=li("INJ_SEV"), body_typ=li("BODY_TYP"), per_typ=li("PER_TYP"),
+                              age=li("AGE"), helm_use=li("HELM_USE"), name=F.col("STATENAME"))
+    riders = persons.where(F.col("body_typ").between(80, 89) & F.col("per_typ").isin(1, 2)).withColumn("name", strip_ws(F.lower("name")))
+    alike = riders.groupBy("state", "year", "name", "age", "per_typ").agg(  # few groups a state, so that laws are joined with these
+        F.count("*").alias("riders"), F.count_if(F.col("helm_use").isin(*HELMETS)).alias("helmeted"),
+        F.count_if(F.col("helm_use") == NO_HELMET).alias("unhelmeted"), F.count_if(F.col("inj_sev") == 4).alias("deaths"))
+    laws = laws_in_force(spark, base, alike.select("year", "name").distinct()).select("year", F.col("name").alias("of"), "law")
+    same = (alike["year"] == laws["year"]) & alike["name"].eqNullSafe(F.col("of"))
+    found = alike.join(laws, same).select(alike["*"], covered(F.col("law"), F.col("age"), F.col("per_typ") == 2).alias("covered"))
+    sums = found.groupBy("state", "year", "covered").agg(*(F.sum(c).alias(c) for c in ("riders", "helmeted", "unhelmeted", "deaths")))
+    return sums.select("state", "year", "covered", "riders", "helmeted", "unhelmeted",
+                       F.try_divide("helmeted", F.col("helmeted") + F.col("unhelmeted")).alias("helmeted_share"), "deaths")
 
 
 def vehicle_make_model_risk(spark: SparkSession, base: str, min_vehicles: int = 10) -> DataFrame:

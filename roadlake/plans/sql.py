@@ -8,6 +8,8 @@ struct maxima) so that it checks the Spark plans rather than repeating them.
 
 from __future__ import annotations
 
+from roadlake.specs import table_spec
+
 
 def _t(c: str) -> str:
     return f"regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
@@ -543,6 +545,32 @@ GROUP BY 1, 2
 """
 
 
+MOTORCYCLE_DASHBOARD = f"""
+WITH p AS ({current('person_rows', PK, {'inj_sev': li('INJ_SEV'), 'body_typ': li('BODY_TYP'), 'per_typ': li('PER_TYP'), 'helm_use': li('HELM_USE')})}),
+d AS (SELECT *, body_typ BETWEEN 80 AND 89 AND per_typ IN (1, 2) AS rider FROM p WHERE inj_sev = 4),
+g AS (SELECT state, year, count(*) AS deaths, count(*) FILTER (rider) AS rider_deaths,
+    count(*) FILTER (rider AND helm_use IN (5, 16, 19)) AS helmeted, count(*) FILTER (rider AND helm_use = 17) AS bare
+    FROM d GROUP BY GROUPING SETS ((state, year), (year)))
+SELECT state, year, deaths, rider_deaths, rider_deaths / deaths AS rider_share, bare / nullif(helmeted + bare, 0) AS unhelmeted_share,
+    helmeted * 0.37 / 0.63 AS lives_saved, bare * 0.37 AS lives_savable FROM g
+"""
+
+#: The raw columns of a crash in table order, as texts that sort NULL first.
+CELLS = ", ".join(f"coalesce('1' || {c.raw}, '0')" for c in table_spec("accident").columns)
+
+CRASH_VERSION_HISTORY = f"""
+WITH r AS (SELECT {YEAR} AS year, {li('STATE')} AS state, {li('ST_CASE')} AS st_case, source_file, {li('FATALS')} AS fatals, [{CELLS}] AS cells FROM crash_rows),
+one AS (SELECT * FROM r WHERE year IS NOT NULL AND state IS NOT NULL AND st_case IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY year, state, st_case, source_file ORDER BY cells DESC) = 1),
+d AS (SELECT one.*, last_modified AS valid_from,
+    lag(cells) OVER (PARTITION BY year, state, st_case ORDER BY last_modified NULLS FIRST, source_file) IS DISTINCT FROM cells AS changed
+    FROM one LEFT JOIN file_listing ON object_name = source_file)
+SELECT year, state, st_case, row_number() OVER w AS version, source_file, fatals, valid_from, lead(valid_from) OVER w AS valid_to,
+    lead(source_file) OVER w IS NULL AS is_current
+FROM d WHERE changed WINDOW w AS (PARTITION BY year, state, st_case ORDER BY valid_from NULLS FIRST, source_file)
+"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name → reference SQL, for the queries whose result SQL can state exactly."""
     return {
@@ -600,4 +628,6 @@ def reference_sql() -> dict[str, str]:
         "vehicle_make_model_risk": VEHICLE_MAKE_MODEL_RISK,
         "helmet_effect_rider_pairs": HELMET_EFFECT_RIDER_PAIRS,
         "vehicle_factor_deaths": VEHICLE_FACTOR_DEATHS,
+        "motorcycle_dashboard": MOTORCYCLE_DASHBOARD,
+        "crash_version_history": CRASH_VERSION_HISTORY,
     }

@@ -50,3 +50,12 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
     """Replace only the partitions present in ``df``; a retried write gives the same table."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
+
+
+def name_external_table(spark: SparkSession, name: str, ddl: str, path: str, parts: str = "") -> None:
+    """Let SQL read the files at ``path`` as ``name``. A name for other files is moved; a table that holds its own data is never replaced."""
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} exists and holds its own data")
+        spark.sql(f"DROP TABLE {name}")
+    spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet {parts} LOCATION '{path}'")

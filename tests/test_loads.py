@@ -7,7 +7,7 @@ import zipfile
 
 import pyarrow.parquet as pq
 
-from roadlake.plans import lake_tables, laws, risk, yearly
+from roadlake.plans import history, lake_tables, laws, risk, yearly
 from roadlake.session import fresh_dir
 from roadlake.sources.archives import parse_csv
 from roadlake.sources.bronze_tables import bronze_rows
@@ -88,3 +88,31 @@ def test_law_groups(spark):
              "northern counties": "partial"}
     df = spark.createDataFrame([(t,) for t in texts], "law string")
     assert {r.law: r.kind for r in df.select("law", risk.law_group(F.col("law")).alias("kind")).collect()} == texts
+
+
+def test_covered_riders(spark):
+    """Made-up laws, ages and seats."""
+    cases = [("all riders", 99, False, "yes"), ("drivers younger than 21 and all passengers", 30, True, "yes"), ("no law", 10, False, "no"), (None, 10, False, "unknown"),
+             ("riders younger than 18", 17, False, "yes"), ("riders younger than 18", 18, True, "no"), ("riders 17 and younger; novices younger than 21", 17, False, "yes"),
+             ("riders 17 and younger; novices younger than 21", 18, False, "no"), ("riders younger than 18", 998, False, "unknown"), ("novices", 17, False, "unknown")]
+    df = spark.createDataFrame([(i, *c) for i, c in enumerate(cases)], "i int, law string, age int, passenger boolean, want string")
+    assert [(r.i, r.got) for r in df.select("i", risk.covered(F.col("law"), F.col("age"), F.col("passenger")).alias("got")).orderBy("i").collect()] == [
+        (i, c[3]) for i, c in enumerate(cases)]
+
+
+def test_every_rider_is_counted_under_one_law(spark, sf):
+    rows = risk.helmet_law_compliance(spark, sf).collect()
+    trend = risk.helmet_law_trend(spark, sf).collect()
+    assert sum(r.deaths for r in rows) == sum(r.deaths for r in trend) > 0
+    assert {r.covered for r in rows} <= {"yes", "no", "unknown"} and len({(r.state, r.year, r.covered) for r in rows}) == len(rows)
+
+
+def test_history_grows_in_any_order(spark, sf):
+    everything = sorted(map(tuple, history.crash_version_history(spark, sf).collect()), key=str)
+    base, lake = fresh_dir(spark, "test-history"), fresh_dir(spark, "test-history-lake")
+    rows = spark.read.parquet(f"{sf}/crash_rows.parquet")
+    spark.read.parquet(f"{sf}/file_listing.parquet").write.parquet(f"{base}/file_listing.parquet")
+    for part in (rows.where("source_file LIKE '%r2/%'"), rows):
+        part.write.mode("overwrite").parquet(f"{base}/crash_rows.parquet")
+        got = history.crash_version_history(spark, base, lake).collect()
+    assert sorted(map(tuple, got), key=str) == everything
