@@ -7,11 +7,10 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlake.functions.lenient import lenient_int
-from roadlake.operators.graph import connected_components
 from roadlake.plans.current import CRASH_KEY, PERSON_KEY, current_events, current_persons
 from roadlake.plans.fatalities import _coordinates
 from roadlake.sources.tables import read_table
@@ -21,16 +20,26 @@ li = lenient_int
 OBJECT = 5555
 
 
+def chains(links: Column) -> Column:
+    """The sets of vehicles that ``links`` (pairs ``v1``, ``v2``) connect, as sorted arrays; for the few links of one crash."""
+    def add(known: Column, link: Column) -> Column:
+        touched = lambda chain: F.array_contains(chain, link["v1"]) | F.array_contains(chain, link["v2"])
+        joined = F.concat(F.array(link["v1"], link["v2"]), F.flatten(F.filter(known, touched)))
+        return F.concat(F.filter(known, lambda chain: ~touched(chain)), F.array(F.array_sort(F.array_distinct(joined))))
+
+    return F.aggregate(links, F.array().cast("array<array<int>>"), add)
+
+
 def multi_vehicle_chains(spark: SparkSession, base: str) -> DataFrame:
-    """Vehicles linked by vehicle-to-vehicle collision events, grouped into chains within each crash."""
+    """Vehicles linked by vehicle-to-vehicle collision events, grouped into chains within each crash.
+
+    Links never leave a crash, so each crash is solved where its events meet.
+    """
     e = current_events(read_table(spark, base, "crash_event_rows"), v1=li("VNUMBER1"), v2=li("VNUMBER2"))
     links = e.where(F.col("v1").isNotNull() & F.col("v2").isNotNull() & (F.col("v2") != OBJECT))
-    vehicle = lambda number: F.struct(*CRASH_KEY, F.col(number).alias("v"))
-    labels = connected_components(links.select(vehicle("v1").alias("a"), vehicle("v2").alias("b"))) \
-        .select("node.*", F.col("component.v").alias("label"))
-    sizes = labels.groupBy(*CRASH_KEY, "label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, list(CRASH_KEY) + ["label"]).select(
-        *CRASH_KEY, F.col("v").alias("veh_no"), F.col("label").alias("component"), "size")
+    crashes = links.groupBy(*CRASH_KEY).agg(F.collect_set(F.struct("v1", "v2")).alias("links"))
+    found = crashes.select(*CRASH_KEY, F.explode(chains(F.col("links"))).alias("chain"))
+    return found.select(*CRASH_KEY, F.explode("chain").alias("veh_no"), F.array_min("chain").alias("component"), F.size("chain").cast("long").alias("size"))
 
 
 def _nearest(centers: list[tuple[float, float]]) -> F.Column:
@@ -73,9 +82,11 @@ def crash_location_clusters(spark: SparkSession, base: str, k: int = 20, seed: i
     """Crash locations grouped into ``k`` clusters by k-means (squared Euclidean distance in degrees).
 
     Spark ML's k-means|| picks and refines the centres; a final Lloyd pass runs
-    to the fixed point so that centres are exact means of their crashes.
+    to the fixed point so that centres are exact means of their crashes. Without located crashes there are no rows.
     """
     pts = _coordinates(read_table(spark, base, "crash_rows")).select(*CRASH_KEY, "lat", "lon").transform(checkpointed)
+    if pts.isEmpty():
+        return pts.select(*CRASH_KEY, F.lit(0).alias("cluster"), F.col("lat").alias("center_lat"), F.col("lon").alias("center_lon"))
     vec = VectorAssembler(inputCols=["lat", "lon"], outputCol="features").transform(pts)
     model = KMeans(k=k, seed=seed, maxIter=100, tol=1e-9, initMode="k-means||").fit(vec)
     centers = [(float(c[0]), float(c[1])) for c in model.clusterCenters()]
@@ -121,12 +132,17 @@ def fatality_pipeline() -> Pipeline:
 
 def fatal_injury_model(spark: SparkSession, base: str, train_last: int = 2020, score_first: int = 2021,
                        score_last: int = 2023) -> DataFrame:
-    """Probability that a crash-involved person dies, learned on earlier years and scored on later ones."""
+    """Probability that a crash-involved person dies, learned on earlier years and scored on later ones.
+
+    Without persons to learn from there are no rows.
+    """
     f = person_features(read_table(spark, base, "person_rows"))
     f = f.select("*", *[F.col(c).isNull().cast("double").alias(f"{c}_m") for c in ("age_n", "mod_year_n", "alc_res_n")])
     f = f.withColumn("label", (F.col("inj_sev") == 4).cast("double")).transform(checkpointed)  # each fitting stage reads it
     train = f.where(F.col("inj_sev").isNotNull() & F.col("year").between(2008, train_last))
-    model = fatality_pipeline().fit(train)
     score = f.where(F.col("year").between(score_first, score_last))
+    if train.isEmpty():
+        return score.limit(0).select(*PERSON_KEY, F.lit(0.0).alias("p_fatal"))
+    model = fatality_pipeline().fit(train)
     out = model.transform(score)
     return out.select(*PERSON_KEY, vector_to_array("probability")[1].alias("p_fatal"))

@@ -8,6 +8,7 @@ from roadlake.operators.graph import connected_components
 from roadlake.plans import fatalities, models
 from roadlake.plans.current import PERSON_KEY, current_crashes
 from roadlake.functions.lenient import lenient_int
+from roadlake.session import fresh_dir
 
 
 def test_components_match_union_find(spark):
@@ -101,3 +102,19 @@ def test_distinct_vins_within_five_percent(spark, sf):
     assert set(got) == set(exact)
     for y, n in exact.items():
         assert abs(got[y] - n) <= 0.05 * n
+
+
+def test_chains_of_a_crash(spark):
+    """Made-up links: a chain that closes late, a pair, and a vehicle that hits itself."""
+    links = [(1, 2), (3, 4), (7, 8), (4, 5), (9, 9), (2, 3)]
+    df = spark.createDataFrame([(links,), ([],)], "links array<struct<v1 int, v2 int>>")
+    got = [sorted(r.found) for r in df.select(models.chains(F.col("links")).alias("found")).collect()]
+    assert got == [[[1, 2, 3, 4, 5], [7, 8], [9]], []]
+
+
+def test_empty_tables_give_no_rows(spark, sf):
+    base = fresh_dir(spark, "test-empty")
+    for name in ("crash_rows", "person_rows", "crash_event_rows"):
+        spark.read.parquet(f"{sf}/{name}.parquet").limit(0).write.parquet(f"{base}/{name}.parquet")
+    for query in (models.crash_location_clusters, models.fatal_injury_model, models.multi_vehicle_chains):
+        assert query(spark, base).dtypes == query(spark, sf).dtypes and query(spark, base).count() == 0
