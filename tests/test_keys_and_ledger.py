@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from roadlake.operators import ledger as L
 from roadlake.operators.conform import conform_schema, typed_rows, union_to_newest_schema
-from roadlake.operators.keys import insert_new_keys, merge_latest
+from roadlake.operators.keys import insert_new_keys, join_unique, merge_latest
 from roadlake.specs import table_spec
 
 UTC = dt.timezone.utc
@@ -103,3 +103,11 @@ def test_coerce_nullable_ints(spark):
     out = coerce_nullable_ints(df, ["b"])
     assert [f.dataType.simpleString() for f in out.schema.fields] == ["bigint", "bigint", "string"]
     assert [tuple(r) for r in out.collect()] == [(1, 7, "x"), (None, None, "y")]
+
+
+def test_common_and_rare_keys_are_joined_alike(spark):
+    rows = spark.createDataFrame([("hot", i) for i in range(50)] + [(f"k{i}", i) for i in range(40)] + [(None, 1)], "key string, i int")
+    values = spark.createDataFrame([("hot", 0)] + [(f"k{i}", i) for i in range(30)], "key string, v int")
+    want = sorted(map(tuple, rows.join(values, "key").collect()))
+    for share in (2, 10, 1000):  # one hot key, one hot key, every key
+        assert sorted(map(tuple, join_unique(rows, values, "key", share).collect())) == want
