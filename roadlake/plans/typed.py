@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlake.operators.conform import typed_rows
+from roadlake.operators.key_filters import append_keyed_rows, filter_path, rows_with_new_keys
 from roadlake.operators.keys import insert_new_keys, merge_latest
 from roadlake.operators.ledger import mark_of, next_marks
 from roadlake.session import checkpointed, fresh_dir
@@ -56,9 +57,14 @@ def refresh_entity(spark: SparkSession, raw: DataFrame, spec: TableSpec, table_p
     table's row count after minus before, which Parquet answers from file
     footers without reading data (the table has a single writer). The target's
     file list is fixed when the plan is built, so the anti join never sees the
-    files this append writes.
+    files this append writes. A table with a stored key filter is compared by
+    that filter, which the append keeps complete.
     """
     before = spark.read.parquet(table_path).count() if table_exists(spark, table_path) else 0
+    if spec.year_scoped and table_exists(spark, filter_path(table_path)):
+        new = checkpointed(rows_with_new_keys(typed_rows(raw, spec), table_path, spec.match_key))
+        append_keyed_rows(new, table_path, spec.match_key)
+        return new.count()
     new = new_typed_rows(spark, raw, spec, table_path)
     if spec.year_scoped:
         append_table(new, table_path, ["source_year"])
@@ -112,7 +118,8 @@ def insert_new_person_keys(spark: SparkSession, base: str, lake: str | None = No
 
     The typed table first holds the rows of files already in the ingest ledger;
     the batch is every other person row. Every batch row of a new key is kept,
-    repeats included. Returns the appended rows with their staged file.
+    repeats included. A stored filter of the table's keys spares their shuffle.
+    Returns the appended rows with their staged file.
     """
     lake = lake or fresh_dir(spark, "person-keys")
     spec = table_spec("person")
@@ -121,8 +128,8 @@ def insert_new_person_keys(spark: SparkSession, base: str, lake: str | None = No
     recorded = read_table(spark, base, "ingest_ledger").select(F.col("file_path").alias("source_file"))
     append_table(typed_rows(raw.join(recorded, "source_file", "left_semi"), spec), path, ["source_year"])
     batch = typed_rows(raw.join(recorded, "source_file", "left_anti"), spec, keep=("source_file",))
-    new = insert_new_keys(batch, spark.read.parquet(path), spec.match_key).transform(checkpointed)
-    append_table(new.drop("source_file"), path, ["source_year"])
+    new = rows_with_new_keys(batch, path, spec.match_key).transform(checkpointed)
+    append_keyed_rows(new.drop("source_file"), path, spec.match_key)
     return new.select("source_file", "source_year", "st_case", "veh_no", "per_no")
 
 
