@@ -1,10 +1,10 @@
 """Packing of tokenized documents into sequences of fixed capacity, by harmonic classes.
 
-Each document is cut into full sequences and a rest, and the rest into pieces whose lengths are
-the capacity divided by 2, 4, 8 and so on. A class takes the pieces of one such length and fills
-each of its sequences with the same number of pieces, so every sequence comes out full. Partitions
-work alone and nothing is shuffled. What a partition leaves in its open sequences is dealt into
-sequences whose lengths are powers of two, which need no padding either.
+Lengths fall into classes by reciprocals of the capacity: class k has the lengths of which k, but not
+k + 1, fit one sequence. Each of its sequences takes k documents, whole. The room that is left there is
+filled with pieces of other documents, preferably long ones, so few documents are cut. Partitions work
+alone and nothing is shuffled. What a partition has left at its end is cut into sequences whose
+lengths are powers of two, so no sequence needs padding.
 """
 
 from __future__ import annotations
@@ -56,25 +56,93 @@ def word_tokenizer(state: dict):
     return encode
 
 
-def pieces_of(tokens: int, capacity: int) -> Iterator[tuple[int, int]]:
-    """Start and length of the pieces of a document: full sequences, then halving lengths."""
-    start = 0
-    while tokens - start >= capacity:
-        yield start, capacity
-        start += capacity
-    length = capacity >> 1
-    while start < tokens:
-        if tokens - start >= length:
-            yield start, length
-            start += length
-        length >>= 1
+class Packer:
+    """The open sequences of a partition. A piece is (doc_id, start, ids, tokens of its document)."""
+
+    def __init__(self, capacity: int, first: int):
+        self.capacity, self.sequence = capacity, first
+        self.classes: dict[int, list[tuple]] = {}
+        self.gapped: list[list[tuple]] = []  # sequences with all their documents but some room
+        self.room = 0
+        self.rows: list[tuple] = []
+
+    def close(self, pieces: list[tuple]) -> None:
+        offset = 0
+        for doc_id, start, ids, tokens in pieces:
+            self.rows.append((doc_id, start, len(ids), ids.tobytes(), tokens, self.sequence, offset))
+            offset += len(ids)
+        self.sequence += 1
+
+    def left_in(self, pieces: list[tuple]) -> int:
+        return self.capacity - sum(len(p[2]) for p in pieces)
+
+    def fill(self, piece: tuple) -> None:
+        """Cut ``piece``, which is no longer than all room, into the gapped sequences, the widest gaps first."""
+        doc_id, start, ids, tokens = piece
+        self.gapped.sort(key=self.left_in)
+        self.room -= len(ids)
+        while len(ids):
+            target = self.gapped[-1]
+            n = min(self.left_in(target), len(ids))
+            target.append((doc_id, start, ids[:n], tokens))
+            start, ids = start + n, ids[n:]
+            if not self.left_in(target):
+                self.close(self.gapped.pop())
+
+    def add(self, doc_id: int | None, ids: np.ndarray) -> None:
+        start, tokens, capacity = 0, len(ids), self.capacity
+        while tokens - start >= capacity:
+            self.close([(doc_id, start, ids[start:start + capacity], tokens)])
+            start += capacity
+        rest = tokens - start
+        if not rest:
+            return
+        piece = (doc_id, start, ids[start:].copy() if start else ids, tokens)  # a view would hold the whole text's ids
+        if rest <= self.room and (start or 2 * rest > capacity or self.room >= capacity):
+            return self.fill(piece)
+        count = capacity // rest
+        pieces = self.classes.setdefault(count, [])
+        pieces.append(piece)
+        if len(pieces) == count:
+            del self.classes[count]
+            if room := self.left_in(pieces):
+                self.gapped.append(pieces)
+                self.room += room
+            else:
+                self.close(pieces)
+
+    def finish(self) -> None:
+        """Close all that is open: full sequences while there are enough tokens, then powers of two."""
+        open_ = [p for pieces in self.classes.values() for p in pieces]
+        while open_ and len(open_[-1][2]) <= self.room:
+            self.fill(open_.pop())
+        open_ += [p for pieces in self.gapped for p in pieces]
+        left = sum(len(p[2]) for p in open_)
+        while left:
+            length = min(self.capacity, 1 << (left.bit_length() - 1))
+            left -= length
+            pieces = []
+            while length:
+                doc_id, start, ids, tokens = open_.pop()
+                if len(ids) > length:
+                    open_.append((doc_id, start + length, ids[length:], tokens))
+                    ids = ids[:length]
+                pieces.append((doc_id, start, ids, tokens))
+                length -= len(ids)
+            self.close(pieces)
+
+    def taken(self) -> dict | None:
+        """The rows of the sequences closed since the last call, as columns."""
+        rows, self.rows = self.rows, []
+        return dict(zip([f.split()[0] for f in PIECES.split(", ")], zip(*rows))) if rows else None
 
 
 def pack(docs: DataFrame, tokenizer_file: str, end_id: int = 1, capacity: int = 2048) -> DataFrame:
     """Pack the documents (``doc_id``, ``text``) into sequences; returns one row per piece with its ids.
 
     The tokenizer must lower-case and split texts into words, digits and symbols, as its file
-    states. ``capacity`` is a power of two. A null or empty text is a document of the end id alone;
+    states. ``capacity`` is a power of two. A null or empty text is a document of the end id alone; a
+    text longer than a sequence fills whole ones, and its rest is packed like a document;
     repeated rows are packed each for themselves; an empty table gives no piece. ``ids`` holds
     little-endian 32-bit numbers.
     """
@@ -85,38 +153,16 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int = 1, capacity: int =
     end = np.array([end_id], dtype="<u4")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        state, first = shared.value, TaskContext.get().partitionId() << 40
-        sequence = 0
-        waiting: dict[int, list[tuple]] = {}
-
-        def closed(pieces: list[tuple]) -> list[tuple]:
-            nonlocal sequence
-            sequence += 1
-            return [(*p, first + sequence, i * p[2]) for i, p in enumerate(pieces)]
-
-        def columns(rows: list[tuple]) -> dict:
-            return dict(zip([f.split()[0] for f in PIECES.split(", ")], zip(*rows)))
-
+        state, packer = shared.value, Packer(capacity, TaskContext.get().partitionId() << 40)
         for batch in batches:
-            rows: list[tuple] = []
             encoded = encode_texts([lowered(t) for t in texts_of(batch)], word_tokenizer(state), state, spaced=False)
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoded):
-                ids = np.concatenate([ids, end])
-                for start, length in pieces_of(len(ids), capacity):
-                    pieces = waiting.setdefault(length, [])
-                    pieces.append((doc_id, start, length, ids[start:start + length].tobytes(), len(ids)))
-                    if len(pieces) * length == capacity:
-                        rows += closed(waiting.pop(length))
-            if rows:
-                yield columns(rows)
-        rest: list[tuple] = []
-        for pieces in waiting.values():
-            while pieces:
-                n = 1 << (len(pieces).bit_length() - 1)
-                rest += closed(pieces[:n])
-                pieces = pieces[n:]
-        if rest:
-            yield columns(rest)
+                packer.add(doc_id, np.concatenate([ids, end]))
+            if columns := packer.taken():
+                yield columns
+        packer.finish()
+        if columns := packer.taken():
+            yield columns
 
     return map_partitions(docs.select("doc_id", "text"), run, PIECES)
 
