@@ -1,21 +1,24 @@
 """Removal of lines that many documents share, with DataFrame functions only.
 
-Lines travel as hashes. They are dealt out by ranges of hash and document and sorted there, so the
-lines of one hash may lie in several partitions and even a line that most documents hold burdens
-no single task. Each partition streams the first occurrence of a line in each document; counts per
-line are combined from there. What comes back to the documents is a bitmap of the lines to keep.
+Lines travel as hashes. They are dealt out by ranges of hash and document and sorted there by position,
+so the lines of one hash may lie in several partitions. Each partition streams the first occurrence of a
+line in each document; counts per line are combined from there. The few lines that a large part of
+all documents hold are then broadcast and the others joined by hash, so no line burdens a single task.
+What comes back to the documents is a bitmap of the lines to keep.
 """
 
 from __future__ import annotations
 
 import string
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadlake.llm.frames import table
-from roadlake.session import checkpointed
+from roadlake.session import checkpointed, stored
 
+#: A line held by more documents than this part of all lines is looked up where its copies lie. Fewer than that many can be.
+MOST_COMMON = 1000
 STRIPPED = " \t\n\x0b\x0c\r"
 
 
@@ -38,13 +41,16 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -> Dat
                          F.posexplode(F.transform(lines_of(F.col("text")), line_key)).alias("line", "key"))
              .where(F.length("key") >= min_chars)
              .select(F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2"), "doc_id", "version", "line"))
-    lines = checkpointed(lines)  # hashes only; dealing out by range reads its input more than once
-    held = (lines.repartitionByRange("h1", "h2", "doc_id").sortWithinPartitions("h1", "h2", "doc_id", "line")
-            .groupBy("h1", "h2", "doc_id").agg(F.collect_list(F.struct("version", "line")).alias("lines")))
-    common = (held.groupBy("h1", "h2").agg(F.count("*").alias("docs"), F.max("doc_id").alias("keeper"))
-              .where(F.col("docs") >= min_docs).drop("docs"))
-    dropped = (held.join(common, ["h1", "h2"]).where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
-               .select("doc_id", F.inline("lines")))
+    lines, key = checkpointed(lines), ["h1", "h2"]  # hashes only; they are read several times
+    nth = F.row_number().over(Window.partitionBy(*key, "doc_id").orderBy("line"))
+    firsts = lines.repartitionByRange(*key, "doc_id").select(*key, "doc_id", nth.alias("nth")).where(F.col("nth") == 1)
+    common = stored(firsts.groupBy(*key).agg(F.count("*").alias("docs"), F.max("doc_id").alias("keeper"))
+                    .where(F.col("docs") >= min_docs))
+    many = F.col("docs") > lines.count() / MOST_COMMON
+    most_common = F.broadcast(common.where(many))
+    found = lines.join(most_common, key).unionByName(
+        lines.join(most_common.select(*key), key, "left_anti").join(common.where(~many), key))
+    dropped = found.where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
     words = (dropped.groupBy("doc_id", "version", F.shiftright("line", 6).alias("word"))
              .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("line").bitwiseAND(63))).alias("bits"))
              .groupBy("doc_id", "version").agg(F.sort_array(F.collect_list(F.struct("word", "bits"))).alias("words")))
