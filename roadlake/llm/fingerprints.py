@@ -101,18 +101,18 @@ def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     same id follow each other by text.
     """
     spark = docs.sparkSession
-    order = F.coalesce("doc_id", F.lit(-(1 << 63)))
-    place = range_number(docs, order, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
-    tops = docs.groupBy(place.alias("range")).agg(F.max(order).alias("top")).orderBy("range").collect()  # a row per range
+    rows = docs.select(F.struct("*").alias("row"), F.coalesce("doc_id", F.lit(-(1 << 63))).alias("order"))
+    rows = rows.withColumn("range", range_number(rows, F.col("order"), 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    tops = rows.groupBy("range").agg(F.max("order").alias("top")).orderBy("range").collect()  # a row per range
     above = [(t.top, tops[(i + 1) % len(tops)].range) for i, t in enumerate(tops)]
     tops = F.broadcast(spark.createDataFrame(above, "top long, above int"))
-    dealt = docs.withColumns({"order": order, "range": place}).join(tops, F.col("order") == F.col("top"), "left")
+    dealt = rows.join(tops, F.col("order") == F.col("top"), "left")
     own = F.struct("range", F.lit(False).alias("extra"))
     further = F.when(F.col("above").isNotNull(), F.struct(F.col("above").alias("range"), F.lit(True).alias("extra")))
     dealt = dealt.withColumn("range", F.explode(F.array_compact(F.array(own, further))))
-    following = Window.partitionBy("range.range").orderBy("range.extra", F.desc("order"), "text")
-    return (dealt.withColumn("next", F.lead(F.struct(*columns)).over(following)).where(~F.col("range.extra"))
-            .select(*docs.columns, "next"))
+    following = Window.partitionBy("range.range").orderBy("range.extra", F.desc("order"), "row.text")
+    return (dealt.withColumn("next", F.lead(F.struct(*(f"row.{c}" for c in columns))).over(following)).where(~F.col("range.extra"))
+            .select(*(F.col("row")[c].alias(c) for c in docs.columns if c != "next"), "next"))
 
 
 def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:

@@ -56,17 +56,16 @@ def fold(id_column: str, folds: int) -> Column:
     return F.coalesce(F.crc32(F.col(id_column).cast("string").cast("binary")) % folds, F.lit(0))
 
 
-def sample_by_label(rows: DataFrame, label: str, most: int, labels: int = 200) -> DataFrame:
-    """About ``most`` rows, or all if fewer, of each of the ``labels`` most frequent values of ``label``.
+def sample_by_label(rows: DataFrame, label: str, most: int) -> DataFrame:
+    """About ``most`` rows, or all if fewer, of each value of ``label``, of which a table has some hundred at most.
 
     Rows are chosen by a hash of ``doc_id``, so the choice depends neither on order nor on partitions.
     """
-    counts = (rows.where(F.col(label).isNotNull()).groupBy(label).count()
-              .orderBy(F.desc("count"), label).limit(labels).collect())
+    counts = rows.where(F.col(label).isNotNull()).groupBy(label).count().orderBy(label).collect()
     if not counts:
         return rows.limit(0)
-    share = F.coalesce(*(F.when(F.col(label) == c[label], F.lit(min(1.0, most / c["count"]))) for c in counts), F.lit(0.0))
-    return rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < share * 1_000_003)
+    shares = F.create_map(*(F.lit(v) for c in counts for v in (c[label], min(1.0, most / c["count"]))))
+    return rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < F.coalesce(shares[F.col(label)], F.lit(0.0)) * 1_000_003)
 
 
 def range_number(rows: DataFrame, order: Column, ranges: int) -> Column:

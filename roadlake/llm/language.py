@@ -85,7 +85,8 @@ def fit(rows: DataFrame, per_language: int = 2500) -> dict:
     """A model from the texts and non-null ``lang`` of ``rows`` (``doc_id``, ``text``, ``lang``).
 
     It learns from one passage of 20 to 400 characters of each of about ``per_language`` documents
-    a language. That bounds what reaches the driver.
+    a language. That bounds what reaches the driver. Every language is learned, however rare; each
+    adds half a megabyte to the model.
     """
     length = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(380)) + 20
     start = F.pmod(F.xxhash64("doc_id", F.lit(2)), F.greatest(F.length("text") - length + 1, F.lit(1))) + 1

@@ -1,8 +1,12 @@
 """Operators on texts against brute force or exact round trips; all texts here are made up for the tests."""
 
 import collections
+import hashlib
+import math
 import os
 import random
+import re
+import zlib
 
 import numpy as np
 import pytest
@@ -74,6 +78,26 @@ def test_packing_keeps_every_token_once_without_padding(docs, empty, tokenizer_d
     assert packing.pack(empty, file).count() == 0
 
 
+def test_most_documents_stay_whole_in_their_sequences():
+    rng = np.random.default_rng(6)
+    for lengths in (rng.integers(1, 2049, 3000), rng.lognormal(5.8, 1.1, 3000).astype(int) + 1, np.full(500, 1025), np.array([5000, 1, 700])):
+        packer = packing.Packer(2048, 0)
+        for i, n in enumerate(lengths):
+            packer.add(i, np.arange(n, dtype="<u4"))
+        packer.finish()
+        ids, pieces, filled = (collections.defaultdict(list), collections.Counter(), collections.Counter())
+        for doc_id, start, length, content, tokens, sequence, offset in packer.rows:
+            assert tokens == lengths[doc_id] and offset == filled[sequence]
+            ids[doc_id] += [np.frombuffer(content, dtype="<u4")[[0, -1]].tolist() == [start, start + length - 1]] * length
+            pieces[doc_id] += 1
+            filled[sequence] += length
+        assert all(all(ids[i]) and len(ids[i]) == n for i, n in enumerate(lengths))
+        assert all(n <= 2048 and n & (n - 1) == 0 for n in filled.values())
+        if len(lengths) > 500:
+            short = np.flatnonzero(lengths <= 2048)
+            assert np.mean([pieces[i] == 1 for i in short]) > 0.8
+
+
 def test_common_lines_stay_in_the_last_document_only(spark, empty):
     line = "this line is long enough to count as repeated text"
     texts = [f"own {i}\n  {line.upper()} \nend" for i in range(6)] + [None, "", f"{line}\n{line}", "\n".join(map(str, range(200))) + "\n" + line]
@@ -88,6 +112,27 @@ def test_common_lines_stay_in_the_last_document_only(spark, empty):
     assert line_dedup.drop_common_lines(empty).count() == 0
 
 
+def test_common_lines_equal_brute_force(spark, tmp_path, monkeypatch):
+    rng = random.Random(8)
+    pool = [f"passage {i} " + "x" * rng.choice([20, 29, 30, 31, 60]) for i in range(30)]
+    dress = lambda line: rng.choice(["", " ", "\t"]) + rng.choice([line, line.upper()]) + rng.choice(["", "\r", "  "])
+    texts = ["\n".join(dress(rng.choice(pool[:rng.randint(1, 30)])) for _ in range(rng.randint(0, 12))) for _ in range(80)] + [None, "", "\n\n"]
+    keys = [[line.strip(" \t\n\x0b\x0c\r").lower() for line in (t or "").split("\n")] for t in texts]
+    holders = collections.defaultdict(set)
+    for i, own in enumerate(keys):
+        for k in own:
+            holders[k].add(i)
+    gone = lambda i, k: len(k) >= 40 and len(holders[k]) >= 5 and i != max(holders[k])
+    want = set()
+    for i, own in enumerate(keys):
+        kept = [line for line, k in zip((texts[i] or "").split("\n"), own) if not gone(i, k)]
+        want.add((i, len(own), len(own) - len(kept), hashlib.sha256("\n".join(kept).encode()).hexdigest()))
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    for most_common in (1000, 20):  # nearly all common lines are looked up where they lie, or only a few
+        monkeypatch.setattr(line_dedup, "MOST_COMMON", most_common)
+        assert {tuple(r) for r in line_dedup.documents_without_common_lines(spark, str(tmp_path)).collect()} == want
+
+
 def shingles(text, k):
     words = (text or "").lower().split()
     return frozenset(zip(*(words[i:] for i in range(k)))) if len(words) >= k else frozenset([tuple(words)] if words else [])
@@ -180,6 +225,41 @@ def test_fingerprints_follow_edits(spark):
     assert got[4][1] > 0.9 and got[3][1] < 0.1 and got[2][1] == 0
 
 
+def test_next_documents_keep_all_other_columns(spark):
+    names = ["doc_id", "text", "top", "order", "range", "above"]
+    docs = spark.createDataFrame([(i, f"t{i}", "a", "b", "c", "d") for i in range(30)], names)
+    got = {r.doc_id: r for r in fingerprints.with_next(docs, ["text", "top"]).collect()}
+    assert all(tuple(got[i]) == (i, f"t{i}", "a", "b", "c", "d", (f"t{(i - 1) % 30}", "a")) for i in range(30))
+
+
+def test_edited_texts_take_the_beginning_of_the_next_document(spark, tmp_path):
+    texts = {5: "abcdefghi", 9: "one two three four", 2: None, 7: "漢字 and more words", 3: "x", 1: "last of all"}
+    spark.createDataFrame(list(texts.items()), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    ids, want = sorted(texts, reverse=True), {}
+    for i, following in zip(ids, ids[1:] + ids[:1]):
+        own, other = texts[i] or "", texts[following] or ""
+        third = len(own) // 3
+        want[i] = (len(own), hashlib.sha256((own[:len(own) - third] + other[:third]).encode()).hexdigest())
+    got = {r.doc_id: (r.n_chars, r.edited_sha256) for r in fingerprints.edited_fingerprints(spark, str(tmp_path)).collect()}
+    assert got == want
+
+
+def test_base_scores_equal_brute_force(spark, tmp_path):
+    spark.createDataFrame(rows(), SCHEMA).where("doc_id is not null").write.parquet(str(tmp_path / "documents.parquet"))
+    tokens = lambda t: re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")) + [None]
+    held_out = lambda i: zlib.crc32(str(i).encode()) % 7 == 2
+    own = [(i, t) for i, t, *_ in rows() if i is not None]
+    counts = collections.Counter(w for i, t in own if not held_out(i) for w in tokens(t))
+    total = sum(counts.values())
+    want = {}
+    for i, t in own:
+        score = sum(math.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in tokens(t))
+        want[i] = (held_out(i), len(tokens(t)), sum(w in counts for w in tokens(t)), total, pytest.approx(score))
+    got = word_model.scored_documents(spark, str(tmp_path)).collect()
+    assert len(got) == len(own) and any(r.held_out for r in got)
+    assert {r.doc_id: (r.held_out, r.n_tokens, r.n_known, r.train_tokens, r.base_score) for r in got} == want
+
+
 def compared(spark, a, b):
     own, other = (fingerprints.anchors(F.col(c)) for c in "ab")
     return spark.createDataFrame([(a, b)], "a string, b string").select(own.alias("a"), other.alias("b")) \
