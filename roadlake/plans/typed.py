@@ -126,7 +126,7 @@ def insert_new_person_keys(spark: SparkSession, base: str, lake: str | None = No
     path = f"{lake}/analysis/{spec.table}"
     raw = read_table(spark, base, "person_rows")
     recorded = read_table(spark, base, "ingest_ledger").select(F.col("file_path").alias("source_file"))
-    append_table(typed_rows(raw.join(recorded, "source_file", "left_semi"), spec), path, ["source_year"])
+    append_keyed_rows(typed_rows(raw.join(recorded, "source_file", "left_semi"), spec), path, spec.match_key)
     batch = typed_rows(raw.join(recorded, "source_file", "left_anti"), spec, keep=("source_file",))
     new = rows_with_new_keys(batch, path, spec.match_key).transform(checkpointed)
     append_keyed_rows(new.drop("source_file"), path, spec.match_key)
