@@ -57,15 +57,20 @@ def merge_latest(current: DataFrame, updates: DataFrame, keys: Sequence[str],
     return latest_per_key(both, keys, order, values).select(*cols)
 
 
-def join_unique(rows: DataFrame, values: DataFrame, key: str, share: int = 1000) -> DataFrame:
-    """``rows`` with the one row that ``values`` has for their ``key``; rows whose key it lacks (or is NULL) are dropped.
+def common_keys(rows: DataFrame, key: str, share: int = 1000) -> DataFrame:
+    """The values of ``key`` that more than one of ``share`` rows hold: fewer than ``share``."""
+    return rows.groupBy(key).count().where(F.col("count") > rows.count() / share).select(key)
+
+
+def join_unique(rows: DataFrame, values: DataFrame, key: str, share: int = 1000, common: DataFrame | None = None) -> DataFrame:
+    """``rows`` with the one row, or the few, that ``values`` has for their ``key``; rows whose key it lacks (or is NULL) are dropped.
 
     A key held by more than one of ``share`` rows would gather its rows in one task. There are fewer
     than ``share`` such keys, so their values are broadcast and their rows stay where they are; only
-    the others are shuffled. ``rows`` is read several times: pass a stored table.
+    the others are shuffled. ``rows`` is read several times: pass a stored table. ``common`` spares the
+    search for such keys where ``common_keys`` has found them before.
     """
-    least = rows.count() / share
-    common = rows.groupBy(key).count().where(F.col("count") > least).select(key)
+    common = common_keys(rows, key, share) if common is None else common
     there = F.broadcast(values.join(common, key))
     rest = rows.join(F.broadcast(common), key, "left_anti").join(values, key)
     return rows.join(there, key).unionByName(rest)
