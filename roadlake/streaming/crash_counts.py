@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roadlake.functions.lenient import lenient_int
 from roadlake.plans.current import CRASH_KEY, keyed
 from roadlake.session import fresh_dir
-from roadlake.streaming.versioned import VersionedTable, upsert
+from roadlake.streaming.versioned import KeyedTable
 
 KEYED_DDL = "year int, state int, st_case int, source_file string, fatals int"
 
@@ -23,18 +23,18 @@ def newest_rows_stream(rows: DataFrame) -> DataFrame:
 def run_crash_counts(spark: SparkSession, source: str, schema, work: str, max_files: int | None = None) -> DataFrame:
     """Run the stream over everything available in ``source`` and return the counts.
 
-    Each micro-batch emits the keys whose newest row changed (update mode); they
-    are merged into a keyed table kept beside the checkpoint. Restarting from
+    Each micro-batch emits the keys whose newest row changed (update mode), and
+    only these are written to a keyed table kept beside the checkpoint. Restarting from
     the checkpoint resumes after the last committed batch, so rows are neither
     lost nor counted twice.
     """
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    table = VersionedTable(spark, f"{work}/keyed", KEYED_DDL)
+    table = KeyedTable(spark, f"{work}/keyed", KEYED_DDL, CRASH_KEY)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert(table, batch, list(CRASH_KEY), batch_id)
+        table.change(batch, batch_id)
 
     q = (newest_rows_stream(reader.parquet(source)).writeStream.outputMode("update")
          .option("checkpointLocation", f"{work}/checkpoint").foreachBatch(merge)

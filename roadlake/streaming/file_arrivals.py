@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlake.session import fresh_dir
-from roadlake.streaming.versioned import VersionedTable, upsert
+from roadlake.streaming.versioned import KeyedTable
 
 DDL = "window_start timestamp, area string, files bigint, bytes bigint"
 
@@ -28,10 +28,10 @@ def stream_file_arrivals_windowed(spark: SparkSession, base: str, work: str | No
     work = work or fresh_dir(spark, "stream-arrivals")
     path = f"{base.rstrip('/')}/file_listing.parquet"
     schema = spark.read.parquet(path).schema
-    table = VersionedTable(spark, f"{work}/windows", DDL)
+    table = KeyedTable(spark, f"{work}/windows", DDL, ["window_start", "area"])
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert(table, batch, ["window_start", "area"], batch_id)
+        table.change(batch, batch_id)
 
     q = (daily_arrivals(spark.readStream.schema(schema).parquet(path[:-1] + "[t]")).writeStream
          .outputMode("update").option("checkpointLocation", f"{work}/checkpoint").foreachBatch(merge)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from roadlake.plans import fatalities
 from roadlake.session import fresh_dir, local_path
 from roadlake.streaming import bronze_files, crash_counts, current_laws
+from roadlake.streaming.versioned import KeyedTable
 from roadlake.plans.laws import current_laws as batch_laws, law_inputs
 
 
@@ -56,3 +57,20 @@ def test_replayed_batch_keeps_its_rows(spark, sf):
     ledger = spark.read.parquet(f"{work}/config/ingest_ledger").count()
     assert rows(bronze_files.stream_bronze_files(spark, sf, work)) == first
     assert spark.read.parquet(f"{work}/config/ingest_ledger").count() == ledger
+
+
+def test_keyed_table_writes_only_changes(spark):
+    """Eleven batches, each run twice as after a failure, against a dictionary."""
+    ddl = "k int, s string, v int"
+    table, want = KeyedTable(spark, fresh_dir(spark, "test-keyed"), ddl, ["k", "s"]), {}
+    assert table.read().count() == 0
+    for batch in range(11):
+        changes = {(k if k else None, "x"): batch * 100 + k for k in range(batch % 4, 12, batch % 3 + 2)} if batch != 5 else {}
+        for _ in range(2):
+            table.change(spark.createDataFrame([(*k, v) for k, v in changes.items()], ddl), batch)
+        want |= changes
+        if batch in (4, 7, 10):
+            assert {(r.k, r.s): r.v for r in table.read().collect()} == want
+    assert KeyedTable.parts(11) == [10, 9, 7]
+    only = spark.read.parquet(f"{table.root}/v=10")  # an odd one out covers its own batch alone
+    assert {r.v // 100 for r in only.collect()} == {10}
