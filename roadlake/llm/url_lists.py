@@ -1,7 +1,8 @@
 """Filtering of web captures by dated URL lists, with DataFrame functions only.
 
 List entries come and go. Their additions and removals become intervals in which an entry holds,
-and each capture is matched with the entries that held when it was fetched.
+and each capture is matched with the entries that held when it was fetched. Patterns that many captures
+have, such as ``com``, are looked up where the captures lie.
 """
 
 from __future__ import annotations
@@ -9,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadlake.operators.keys import join_unique
+
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
     """The host in lower case, without user, port and outer dots, and the path without query and fragment."""
@@ -49,8 +52,10 @@ def match_lists(captures: DataFrame, entries: DataFrame) -> DataFrame:
     before its removal. A null, empty or hostless URL and a null time match nothing. Repeated
     captures are one; with no entries, every capture stays.
     """
-    keys = captures.select("page_id", "url", "fetched_at", F.explode_outer(patterns_of(F.col("url"))).alias("pattern"))
-    held = validity(entries)
-    then = (keys.pattern == held.pattern) & (keys.fetched_at >= held.since) & (held.until.isNull() | (keys.fetched_at < held.until))
-    found = keys.join(held, then, "left").groupBy("page_id", "url", "fetched_at").agg(F.sort_array(F.collect_set("list")).alias("lists"))
+    captures = captures.select("page_id", "url", "fetched_at")
+    keys = captures.select("*", F.explode(patterns_of(F.col("url"))).alias("pattern"))
+    then = (F.col("fetched_at") >= F.col("since")) & (F.col("until").isNull() | (F.col("fetched_at") < F.col("until")))
+    matched = join_unique(keys, validity(entries), "pattern").where(then).select(*captures.columns, "list")
+    found = (matched.unionByName(captures.withColumn("list", F.lit(None).cast("string")))
+             .groupBy(*captures.columns).agg(F.sort_array(F.collect_set("list")).alias("lists")))
     return found.select("page_id", "fetched_at", "lists", (F.size("lists") > 0).alias("blocked"))

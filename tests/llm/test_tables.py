@@ -1,6 +1,7 @@
-"""Vector search against brute force, and URL lists against stated cases; the rows are made up."""
+"""Vector search and URL lists against brute force and stated cases; the rows are made up."""
 
-from datetime import datetime
+import random
+from datetime import datetime, timedelta
 
 import numpy as np
 
@@ -34,3 +35,29 @@ def test_entries_match_only_while_they_hold(spark):
     got = {r.page_id: r.lists for r in match_lists(captures, entries).collect()}
     assert got == {1: [], 2: ["ads"], 3: [], 4: ["ads"], 5: ["shop"], 6: [], 7: [], 8: [], 9: []}
     assert match_lists(captures, entries.limit(0)).where("blocked").count() == 0
+
+
+def test_lists_equal_brute_force(spark):
+    rng, start = random.Random(8), datetime(2024, 1, 1)
+    hosts, paths = ["a.com", "b.a.com", "c.com", "d.org", "com"], ["", "x", "x/y", "z"]
+    place = lambda: (rng.choice(hosts), rng.choice(paths))
+    entries = [(rng.choice("pq"), "/".join(filter(None, place())), start + timedelta(rng.randint(0, 40)), rng.random() < 0.6) for _ in range(90)]
+    captures = [(i, "http://" + "/".join(place()), start + timedelta(rng.randint(0, 40))) for i in range(300)]
+
+    def holds(name, pattern, at):
+        """The last change up to ``at`` decides; a removal outweighs an addition of the same time."""
+        changes = [(when, not listed) for n, p, when, listed in entries if (n, p) == (name, pattern) and when <= at]
+        return bool(changes) and not max(changes)[1]
+
+    def covers(pattern, url):
+        host, _, path = url.removeprefix("http://").partition("/")
+        if "/" in pattern:
+            return f"{host}/{path}/".startswith(f"{pattern}/")
+        return f".{host}".endswith(f".{pattern}")
+
+    patterns = {(n, p) for n, p, *_ in entries}
+    want = {i: sorted({n for n, p in patterns if covers(p, url) and holds(n, p, at)}) for i, url, at in captures}
+    got = match_lists(spark.createDataFrame(captures, "page_id long, url string, fetched_at timestamp"),
+                      spark.createDataFrame(entries, "list string, pattern string, at timestamp, listed boolean")).collect()
+    assert len(got) == len(captures) and {r.page_id: r.lists for r in got} == want
+    assert {len(x) for x in want.values()} == {0, 1, 2}
