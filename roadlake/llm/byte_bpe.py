@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlake.llm.frames import map_batches, table, texts_of
-from roadlake.llm.hashing import scramble, span_hashes
+from roadlake.llm.hashing import exact_hashes, scramble
 from roadlake.llm.pretokens import encode_texts, gather
 
 
@@ -96,7 +96,7 @@ def vocabulary(ranks: dict[bytes, int]) -> dict:
     points = np.frombuffer("".join(words).encode("utf-32-le"), dtype=np.uint32).astype(np.uint64)
     mixed = (points + np.uint64(1)) * np.uint64(0xC2B2AE3D27D4EB4F)
     sizes = np.array([len(w) for w in words])
-    keys = span_hashes(mixed ^ (mixed >> np.uint64(31)), np.cumsum(sizes) - sizes)
+    keys = exact_hashes(mixed ^ (mixed >> np.uint64(31)), np.cumsum(sizes) - sizes)
     seeds, slots = perfect_hash(keys)
     order = np.argsort(keys)
     return {"ranks": ranks, "seeds": seeds, "slots": slots,

@@ -161,6 +161,14 @@ def test_similar_documents_equal_all_pairs(spark, empty):
     assert similar_documents.similar_groups(empty).count() == 0
 
 
+def test_long_words_of_a_regular_pattern_are_told_apart(spark):
+    word = "".join("ab"[i.bit_count() % 2] for i in range(2048))
+    other = word.translate(str.maketrans("ab", "ba"))
+    docs = spark.createDataFrame([(1, f"{word} {other}"), (2, f"{other} {word}"), (3, f"x y z {word} x y z {other}")], "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_documents.similar_groups(docs, words=4).collect()}
+    assert got == {1: (1, 1), 2: (1, 2), 3: (5, 3)}
+
+
 def test_a_repeated_id_loses_only_the_text_that_is_similar(spark):
     base, other = ([f"{c}{i}" for i in range(100)] for c in "wv")
     texts = [(1, " ".join(base)), (2, " ".join([*base, "tail"])), (2, " ".join(other)), (3, " ".join([*other, "tail"]))]
