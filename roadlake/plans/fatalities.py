@@ -133,10 +133,12 @@ def first_harmful_event(spark: SparkSession, base: str) -> DataFrame:
 
 
 def rows_of_newest_file(df: DataFrame, keys: list[str]) -> DataFrame:
-    """All rows of each key that come from that key's greatest source_file (a key may have many rows)."""
-    newest = df.groupBy(*keys).agg(F.max("source_file").alias("_newest"))
-    j = df.join(newest, keys)
-    return j.where(F.col("source_file") == F.col("_newest")).drop("_newest")
+    """All rows of each key that come from that key's greatest source_file (a key may have many rows).
+
+    A window rather than a join: the newest files of all keys look small by their compressed size, and would be broadcast.
+    """
+    newest = F.max("source_file").over(Window.partitionBy(*keys))
+    return df.withColumn("_newest", newest).where(F.col("source_file") == F.col("_newest")).drop("_newest")
 
 
 def _keyed_rows(df: DataFrame, keys: list[str], **values) -> DataFrame:

@@ -34,3 +34,7 @@ def test_raw_key_test_reaches_the_scan(spark, sf):
 def test_law_table_is_broadcast(spark, sf):
     text = plan_text(fatalities.crashes_by_state_year_law(spark, sf))
     assert "BroadcastHashJoin LeftOuter" in text
+
+
+def test_newest_distractions_are_never_broadcast(spark, sf):
+    assert "Broadcast" not in plan_text(fatalities.distraction_by_year(spark, sf))
