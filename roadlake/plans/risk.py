@@ -159,7 +159,8 @@ def vehicle_factor_deaths(spark: SparkSession, base: str) -> DataFrame:
     newest = F.max("source_file").over(Window.partitionBy("entity", *VEHICLE_KEY))
     current = (factors.dropna(subset=list(VEHICLE_KEY)).withColumn("newest", newest).where("source_file = newest")
                .select("entity", *VEHICLE_KEY, "code").distinct())
-    return (current.join(vehicles, list(VEHICLE_KEY)).groupBy("entity", "code")
+    # The vehicles look small by their compressed size; a merge join keeps them from being broadcast.
+    return (current.join(vehicles.hint("merge"), list(VEHICLE_KEY)).groupBy("entity", "code")
             .agg(F.count(F.lit(1)).alias("vehicles"), F.count_if(F.col("deaths") >= 1).alias("fatal_vehicles"))
             .withColumn("share", F.col("fatal_vehicles") / F.col("vehicles")))
 

@@ -6,7 +6,7 @@ import os
 import re
 
 from roadlake.operators.conform import typed_rows
-from roadlake.plans import fatalities
+from roadlake.plans import fatalities, risk
 from roadlake.specs import table_spec
 
 
@@ -38,3 +38,7 @@ def test_law_table_is_broadcast(spark, sf):
 
 def test_newest_distractions_are_never_broadcast(spark, sf):
     assert "Broadcast" not in plan_text(fatalities.distraction_by_year(spark, sf))
+
+
+def test_vehicles_with_factors_are_never_broadcast(spark, sf):
+    assert "Broadcast" not in plan_text(risk.vehicle_factor_deaths(spark, sf))
