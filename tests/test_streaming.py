@@ -6,10 +6,11 @@ import os
 from pyspark.sql import functions as F
 
 from roadlake.plans import fatalities
-from roadlake.session import fresh_dir, local_path
+from roadlake.session import fresh_dir, local_path, stored
 from roadlake.streaming import bronze_files, crash_counts, current_laws
 from roadlake.streaming.versioned import KeyedTable
 from roadlake.plans.laws import current_laws as batch_laws, law_inputs
+from tests.test_plans import plan_text
 
 
 def rows(df):
@@ -74,3 +75,16 @@ def test_keyed_table_writes_only_changes(spark):
     assert KeyedTable.parts(11) == [10, 9, 7]
     only = spark.read.parquet(f"{table.root}/v=10")  # an odd one out covers its own batch alone
     assert {r.v // 100 for r in only.collect()} == {10}
+
+
+def test_rows_of_a_batch_are_not_shuffled_for_a_long_list_of_files(spark):
+    files = spark.range(50_000).select(F.concat(F.lit("parquet/crash/2020/"), "id").alias("source_file"), F.lit(2020).alias("source_year"))
+    batch = spark.createDataFrame([("parquet/crash/2020/7", "a"), ("parquet/crash/2020/7", "b"), ("other", "c")], "source_file string, v string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
+    try:
+        found = bronze_files.rows_of_files(batch.repartition(2), stored(files))
+        assert "BroadcastHashJoin" in plan_text(found)
+        assert rows(found) == [("parquet/crash/2020/7", "a", 2020), ("parquet/crash/2020/7", "b", 2020)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
