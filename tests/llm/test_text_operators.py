@@ -220,6 +220,14 @@ def test_word_model_keeps_whole_hashes_and_large_counts(spark, tmp_path):
     assert set(found["tokens"].tolist()) == {2 ** 24 + 1}
 
 
+def test_word_model_takes_few_bytes_a_word(spark):
+    rng = random.Random(4)  # made-up texts in which nearly every group of words is new
+    texts = [" ".join(f"w{rng.randrange(1000)}" for _ in range(1000)) for _ in range(200)]
+    model = word_model.fit(spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1))
+    size = sum(f.stat().st_size for f in os.scandir(model["folder"]) if f.name.endswith(".npy"))
+    assert size < 16 * 200 * 1000
+
+
 def test_fingerprints_follow_edits(spark):
     rng = random.Random(2)
     text = " ".join(f"w{rng.randint(0, 9999)}" for _ in range(600))
