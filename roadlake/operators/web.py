@@ -17,6 +17,8 @@ from roadlake.functions.labels import STATE_NAMES
 from roadlake.functions.lenient import strip_text
 
 ROWS_TYPE = T.ArrayType(T.ArrayType(T.StringType()))
+#: Bytes of pages handed to a Python worker at once, so that its memory doesn't grow with the number of pages.
+BATCH_BYTES = 4 << 20
 
 
 class _FirstTableRows(HTMLParser):
@@ -112,6 +114,7 @@ def html_table_rows(pages: DataFrame) -> DataFrame:
     the parser's row order, never from partition order. Other page columns
     (such as ``fetched_at``) are carried along, so no join back is needed.
     """
+    pages.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     ok = pages.where((F.col("status") == 200) & F.col("html").isNotNull())
     keep = [c for c in ok.columns if c not in ("html", "status", "url")]
     parsed = ok.select(*keep, _table_rows_udf("html").alias("rows")).where(F.col("rows").isNotNull())

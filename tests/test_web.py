@@ -5,6 +5,7 @@ import html as htmllib
 import os
 import re
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -143,3 +144,10 @@ def test_snapshots_keep_quotes_commas_and_breaks(spark):
     folder = fresh_dir(spark, "test-snapshots")
     laws.write_csv_snapshots(df, folder)
     assert [tuple(r)[1:] for r in laws.read_csv_snapshots(spark, folder).collect()] == [("Ohio", text, 'a "b"', "1, 2")]
+
+
+def test_pages_reach_the_parser_in_batches_of_few_bytes(spark):
+    pages = spark.range(1200, numPartitions=1).select(F.col("id").alias("page_id"), F.lit(200).alias("status"), F.repeat(F.lit("x"), 9000).alias("html"))
+    assert web.html_table_rows(pages).count() == 0
+    size = F.pandas_udf(lambda html: pd.Series([len(html)] * len(html)), "int")
+    assert pages.select(size("html").alias("n")).agg(F.max("n")).first()[0] < 600
