@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 from roadlake.plans import history, lake_tables, laws, risk, yearly
 from roadlake.session import fresh_dir
 from roadlake.sources.archives import parse_csv
-from roadlake.sources.bronze_tables import bronze_rows
+from roadlake.sources.bronze_tables import FILES, add_files, bronze_rows
 from roadlake.specs import table_spec
 from pyspark.sql import functions as F
 
@@ -116,3 +116,16 @@ def test_history_grows_in_any_order(spark, sf):
         part.write.mode("overwrite").parquet(f"{base}/crash_rows.parquet")
         got = history.crash_version_history(spark, base, lake).collect()
     assert sorted(map(tuple, got), key=str) == everything
+
+
+def test_bronze_tables_of_many_files_stay_in_few_parts(spark):
+    """The records are made up for the test."""
+    rows = spark.range(300).selectExpr("concat('parquet/crash/2020/N/p', id, '/wx.parquet') source_file", "array(struct('a' name, string(id) value)) cells")
+    base, lake = fresh_dir(spark, "test-parts"), fresh_dir(spark, "test-parts-lake")
+    rows.write.parquet(f"{base}/further_rows.parquet")
+    assert lake_tables.load_further_entities(spark, base, lake).count() == 300
+    assert len(spark.read.parquet(f"{lake}/bronze/wx").inputFiles()) < 30
+    again = spark.createDataFrame([("parquet/crash/2020/N/p7/wx.parquet", 2020, ["A"])], FILES)
+    add_files(again.selectExpr("source_file", "source_year", "'new' A"), again, ["A"], lake, "wx")  # replaces what it held of the file
+    got = bronze_rows(spark, lake, "wx").collect()
+    assert len(got) == 300 and [r.source_file for r in got if r.A == "new"] == ["parquet/crash/2020/N/p7/wx.parquet"]
