@@ -9,7 +9,7 @@ import pytest
 
 from roadlake.plans import yearly
 from roadlake.plans.lake_tables import bronze_columns_over_years
-from roadlake.plans.table_marks import current_marks, refresh_tables
+from roadlake.plans.table_marks import current_marks, new_files, refresh_tables
 from roadlake.session import fresh_dir
 from roadlake.sources.bronze_tables import bronze_rows
 from roadlake.sources.downloads import download
@@ -67,6 +67,14 @@ def test_a_table_is_refreshed_from_its_own_new_files(spark):
     assert {r.table_name: r.last_run for r in current_marks(spark, lake).collect()} == {"analysis_damage": day(2), "analysis_weather": day(3)}
 
 
+def test_new_files_are_rows_and_not_a_list(spark):
+    """The files are made up for the test."""
+    rows = spark.range(40).selectExpr("concat('p/2020/N/', id % 20, '/weather.parquet') source_file", "'1' ST_CASE", "string(id) WEATHER")
+    ledger = rows.select("source_file").distinct().selectExpr("source_file file_path", "timestamp'2024-01-01' ingested_at")
+    found = new_files(spark, {"weather": rows}, ledger, fresh_dir(spark, "test-new-files"))
+    assert sorted(r.source_file for r in found.collect()) == sorted(f"p/2020/N/{i}/weather.parquet" for i in range(20))
+
+
 def test_readers_see_the_newest_columns(spark):
     def row(year, *cells):
         return f"parquet/crash/{year}/N/a/vision.parquet", list(cells)
