@@ -314,3 +314,16 @@ def test_language_and_toxicity_are_learned(spark, docs, empty):
     nothing = empty.selectExpr("doc_id", "text", "keep as lang", "0 as toxic")
     assert {r.lang_pred for r in language.predict(docs, language.fit(nothing)).collect()} == {"und"}
     assert {r.predicted for r in toxicity.predict(docs, toxicity.fit(nothing)).collect()} == {0}
+
+
+def test_toxicity_is_learned_from_every_labelled_text(spark):
+    """Made-up texts: too many for one task to start with, and foul only where they are very long."""
+    many = spark.range(6000).selectExpr("id as doc_id", "'that is the river' as text", "int(id % 2) as toxic")
+    assert toxicity.labelled(many.drop("toxic"), many.drop("text")).count() == 6000
+    rng = random.Random(5)
+    speech = "the house and of river that is".split()
+    made = [(i, " ".join(rng.choices(speech, k=5000 if i % 4 == 0 else 30)) + (" blasted" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(400)]
+    train = spark.createDataFrame(made, "doc_id long, text string, toxic int")
+    tests = spark.createDataFrame([(1, "that is the river"), (2, "the river of the blasted house")], "doc_id long, text string")
+    for start in (100, 5000):
+        assert {r.doc_id: r.predicted for r in toxicity.predict(tests, toxicity.fit(train, start=start)).collect()} == {1: 0, 2: 1}
