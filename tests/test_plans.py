@@ -6,7 +6,9 @@ import os
 import re
 
 from roadlake.operators.conform import typed_rows
-from roadlake.plans import fatalities, risk
+from roadlake.plans import fatalities, risk, typed
+from roadlake.session import fresh_dir
+from roadlake.sources.tables import append_table, writing_partitions_unsorted
 from roadlake.specs import table_spec
 
 
@@ -42,3 +44,38 @@ def test_newest_distractions_are_never_broadcast(spark, sf):
 
 def test_vehicles_with_factors_are_never_broadcast(spark, sf):
     assert "Broadcast" not in plan_text(risk.vehicle_factor_deaths(spark, sf))
+
+
+def sorted_writes(spark, monkeypatch) -> list[bool]:
+    """Gets, for each typed table written by year from now on, whether its rows are sorted first."""
+    found = []
+    spark.sql("DROP TABLE IF EXISTS by_year")
+    spark.sql(f"CREATE TABLE by_year (n int, source_year int) USING parquet PARTITIONED BY (source_year) LOCATION '{fresh_dir(spark, 'by-year')}'")
+
+    def append(df, path, partition_by=None):
+        if partition_by:
+            found.append("Sort" in spark.sql("EXPLAIN INSERT INTO by_year SELECT 1, cast(id as int) FROM range(9)").first()[0])
+        append_table(df, path, partition_by)
+
+    monkeypatch.setattr(typed, "append_table", append)
+    return found
+
+
+def test_typed_entities_are_written_without_a_sort(spark, odd, monkeypatch):
+    found = sorted_writes(spark, monkeypatch)
+    staged = {e: spark.read.parquet(os.path.join(odd, f"{typed.STAGED_TABLES[e]}.parquet")) for e in ("accident", "drugs")}
+    typed.type_entities(spark, staged, fresh_dir(spark, "test-unsorted"))
+    assert found == [False, False]
+
+
+def test_unsorted_writes_keep_all_rows_of_any_number_of_partitions(spark):
+    setting, path = "spark.sql.maxConcurrentOutputFileWriters", fresh_dir(spark, "test-partitions")
+    rows = spark.range(0, 600, 1, 2).selectExpr("id div 2 as n", "cast(nullif(id % 7, 0) as int) as year")
+    before = spark.conf.get(setting)
+    for most in (3, 20):  # fewer than the years, and more
+        with writing_partitions_unsorted(spark, most):
+            assert spark.conf.get(setting) == str(most)
+            append_table(rows, path, ["year"])
+    assert spark.conf.get(setting) == before
+    got = spark.read.parquet(path).select("n", "year")
+    assert sorted(map(str, got.collect())) == sorted(2 * [str(r) for r in rows.collect()])
