@@ -68,6 +68,12 @@ def test_typed_entities_are_written_without_a_sort(spark, odd, monkeypatch):
     assert found == [False, False]
 
 
+def test_refreshed_tables_are_written_without_a_sort(spark, odd, monkeypatch):
+    found = sorted_writes(spark, monkeypatch)
+    assert {r.status for r in typed.refresh_analysis_tables(spark, odd).collect()} == {"ok"}
+    assert found == [False] * len(typed.STAGED_TABLES)
+
+
 def test_unsorted_writes_keep_all_rows_of_any_number_of_partitions(spark):
     setting, path = "spark.sql.maxConcurrentOutputFileWriters", fresh_dir(spark, "test-partitions")
     rows = spark.range(0, 600, 1, 2).selectExpr("id div 2 as n", "cast(nullif(id % 7, 0) as int) as year")
