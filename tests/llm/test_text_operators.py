@@ -208,6 +208,23 @@ def test_word_model_tells_words_apart_by_two_words_before(spark):
     assert right == pytest.approx(wrong)
 
 
+def test_word_model_looks_up_each_group_once(spark, docs, monkeypatch):
+    model, asked = word_model.fit(docs), []
+    words, begins = word_model.tokens_of([t or "" for _, t, *_ in rows()], 3)
+    alone = [word_model.token_scores(model, {}, words[:, i:i + 1]) for i in range(0, words.shape[1], 7)]
+    look_up = word_model.look_up
+
+    def noted(model, state, words, followers=False):
+        asked.append((len(words), followers, words.shape[1]))
+        return look_up(model, state, words, followers)
+
+    monkeypatch.setattr(word_model, "look_up", noted)
+    chance, counts = word_model.token_scores(model, {}, words)
+    assert [x[:2] for x in asked] == [(1, False), (2, False), (2, True), (3, False)]
+    assert max(n for *_, n in asked) <= words.shape[1] + len(begins)  # what stands before a token is not asked for again
+    assert [(c[0], k[0]) for c, k in alone] == list(zip(chance[::7], counts[::7]))
+
+
 def test_word_model_keeps_whole_hashes_and_large_counts(spark, tmp_path):
     words = np.unique(word_model.tokens_of([f"w{i}" for i in range(50)], 1)[0])
     assert len(np.unique(words & np.uint64(0xFFFF))) > 40
